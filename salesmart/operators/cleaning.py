@@ -135,6 +135,8 @@ def spread(df: DataFrame) -> DataFrame:
     nothing changes.  A feed held in a few large row groups would otherwise
     parse on a few cores, so it is spread round-robin first.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
