@@ -19,7 +19,7 @@ from salesmart.operators import cleaning, loading, quality, reports, trends
 from salesmart.operators.cleaning import LINE_ID, RAW_PREFIX
 from salesmart.plans import ingest
 from salesmart.session import new_work_dir
-from salesmart.sources import stored_table
+from salesmart.sources import jdbc_table, stored_table
 from salesmart.sources.tables import read_order_feed, read_order_lines, read_table
 
 
@@ -337,3 +337,23 @@ def revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resend_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-sent lines the insert-only load ignores although they differ from the stored row."""
     return quality.resend_conflicts(_clean_batch(spark, tables_dir), read_order_lines(spark, tables_dir))
+
+
+def ingest_to_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed load into a relational table over JDBC, in batches of 100 rows.
+
+    The database is an in-memory Derby database inside this job's own
+    process, since no database server may be started here; pass another
+    URL to `jdbc_table.JdbcTable` to load a real server.
+    """
+    name = new_work_dir(spark, "jdbc").rsplit("/", 1)[-1].replace("-", "_")
+    target = jdbc_table.JdbcTable(spark, f"jdbc:derby:memory:{name};create=true",
+                                  table="order_lines", batch_size=100,
+                                  driver="org.apache.derby.jdbc.EmbeddedDriver")
+    target.create()
+    target.append(read_order_lines(spark, tables_dir))
+    ledger = new_work_dir(spark, "jdbc-ledger")
+    ingest.create_ledger(spark, ledger)
+    ingest.ingest_feed(spark, read_order_feed(spark, tables_dir), ledger, ledger_path=ledger,
+                       target=target)
+    return target.read()

@@ -130,15 +130,30 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
         raise
 
 
+class ParquetTable:
+    """The stored table as a folder of load folders (see sources.stored_table)."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame:
+        return read_stored(self.spark, self.path)
+
+    def append(self, rows: DataFrame) -> int:
+        return loading.append_rows(rows, self.path)
+
+
 def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
                 ledger_path: str | None = None, start: dt.datetime | None = None,
-                resume: bool = True) -> IngestResult:
+                resume: bool = True, target=None) -> IngestResult:
     """Load every delivered file of `feed` into the table at `table_path`.
 
     With `resume`, files already recorded in the ledger are skipped, so
     running again after a stop finishes the work.  Without it every file is
     judged again; keys already stored are skipped either way, so a replay
-    adds nothing.
+    adds nothing.  `target` is where rows are read from and appended to:
+    the Parquet table at `table_path` unless another (a JDBC table) is given.
     """
     ledger_path = ledger_path or default_ledger(table_path)
     start = start or dt.datetime.now(dt.timezone.utc)
@@ -147,7 +162,8 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
     done = read_ledger(spark, ledger_path) if resume else None
     if done is not None:
         feed = feed.join(done.select("file_id").distinct(), "file_id", "left_anti")
-    table = read_stored(spark, table_path)
+    target = target or ParquetTable(spark, table_path)
+    table = target.read()
     after = loading.max_id(table)
 
     tagged = tag_lines(feed)
@@ -164,7 +180,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
 
     stamped = loading.with_surrogate_id(fresh, after, spec.FEED_ORDER) \
         .join(created_at_per_file(verdicts, start), "file_id", "inner")
-    inserted = loading.append_rows(stamped, table_path)
+    inserted = target.append(stamped)
     outcomes.withColumn("run_started", F.lit(loading.load_time(start)).cast("timestamp_ntz")) \
         .write.mode("errorifexists").parquet(os.path.join(ledger_path, f"run-{_stamp(start)}"))
     return IngestResult(outcomes=outcomes, inserted=inserted,
