@@ -39,8 +39,13 @@ def _units(name: str = "total_units_sold") -> Column:
     return F.sum("quantity").cast("bigint").alias(name)
 
 
-def _mean_amount(name: str) -> Column:
-    return exact_mean(F.sum("total_amount"), F.count("total_amount")).alias(name)
+def _amounts() -> Column:
+    # Rows with a non-null amount: the divisor of the mean line value.
+    return F.count("total_amount").alias("_amounts")
+
+
+def _mean(total: str, count: str) -> Column:
+    return exact_mean(F.col(total), F.col(count))
 
 
 def _whole_table() -> Window:
@@ -52,12 +57,18 @@ def month_of(c: str = "order_date") -> Column:
     return F.trunc(F.col(c), "month")
 
 
+# Aggregates are computed first under plain names, and ratios are then taken
+# from those columns, so each ratio's integer arithmetic refers to columns
+# rather than repeating the aggregate expressions.
+
 def monthly_sales(df: DataFrame) -> DataFrame:
     """Orders, units, revenue, mean line value and lines per month with rows."""
-    return (df.groupBy(month_of().alias("sales_month"))
-            .agg(_orders(), _units(), _revenue(),
-                 _mean_amount("avg_order_line_value"),
-                 F.count(F.lit(1)).alias("total_order_lines"))
+    grouped = df.groupBy(month_of().alias("sales_month")).agg(
+        _orders(), _units(), _revenue(), _amounts(),
+        F.count(F.lit(1)).alias("total_order_lines"))
+    return (grouped.select("sales_month", "total_orders", "total_units_sold", "total_revenue",
+                           _mean("total_revenue", "_amounts").alias("avg_order_line_value"),
+                           "total_order_lines")
             .orderBy("sales_month"))
 
 
@@ -66,40 +77,48 @@ def top_products(df: DataFrame, n: int = 10) -> DataFrame:
     grouped = df.groupBy("product_code", "product_line").agg(
         F.count_distinct("order_number").alias("times_ordered"),
         _units(), _revenue(),
-        exact_mean(F.sum("unit_price"), F.count("unit_price")).alias("avg_unit_price"),
-        exact_ratio(F.sum("total_amount"), F.sum("quantity"), 2, 0).alias("effective_price_per_unit"),
-    )
-    return (grouped.orderBy(F.col("total_revenue").desc_nulls_first(),
-                            F.col("product_code").asc_nulls_last(),
-                            F.col("product_line").asc_nulls_last())
+        F.sum("unit_price").alias("_prices"), F.count("unit_price").alias("_priced"))
+    out = grouped.select(
+        "product_code", "product_line", "times_ordered", "total_units_sold", "total_revenue",
+        _mean("_prices", "_priced").alias("avg_unit_price"),
+        exact_ratio(F.col("total_revenue"), F.col("total_units_sold"), 2, 0)
+        .alias("effective_price_per_unit"))
+    return (out.orderBy(F.col("total_revenue").desc_nulls_first(),
+                        F.col("product_code").asc_nulls_last(),
+                        F.col("product_line").asc_nulls_last())
             .limit(n))
 
 
 def top_customers(df: DataFrame, n: int = 10) -> DataFrame:
     """The n (customer, country) groups with the most revenue."""
     grouped = df.groupBy("customer_name", "country").agg(
-        _orders(), _units("total_units_purchased"), _revenue(),
-        _mean_amount("avg_order_line_value"),
-        exact_ratio(F.sum("total_amount"), F.count_distinct("order_number"), 2, 0)
-        .alias("avg_order_value"),
-    )
-    return (grouped.orderBy(F.col("total_revenue").desc_nulls_first(),
-                            F.col("customer_name").asc_nulls_last(),
-                            F.col("country").asc_nulls_last())
+        _orders(), _units("total_units_purchased"), _revenue(), _amounts())
+    out = grouped.select(
+        "customer_name", "country", "total_orders", "total_units_purchased", "total_revenue",
+        _mean("total_revenue", "_amounts").alias("avg_order_line_value"),
+        exact_ratio(F.col("total_revenue"), F.col("total_orders"), 2, 0).alias("avg_order_value"))
+    return (out.orderBy(F.col("total_revenue").desc_nulls_first(),
+                        F.col("customer_name").asc_nulls_last(),
+                        F.col("country").asc_nulls_last())
             .limit(n))
 
 
-def _share(col: str, scale_of_col: int = 2) -> Column:
-    whole = F.sum(col).over(_whole_table())
-    return exact_percentage(F.col(col), whole, scale_of_col, scale_of_col)
+def _with_share(grouped: DataFrame, col: str, name: str, scale_of_col: int = 2) -> DataFrame:
+    whole = f"_whole_{col}"
+    with_whole = grouped.withColumn(whole, F.sum(col).over(_whole_table()))
+    return with_whole.withColumn(
+        name, exact_percentage(F.col(col), F.col(whole), scale_of_col, scale_of_col)).drop(whole)
 
 
 def sales_by_country(df: DataFrame) -> DataFrame:
     """Revenue by country with orders, customers, units, mean and share."""
     grouped = df.groupBy("country").agg(
         _orders(), F.count_distinct("customer_name").alias("unique_customers"),
-        _units(), _revenue(), _mean_amount("avg_order_line_value"))
-    return (grouped.withColumn("revenue_percentage", _share("total_revenue"))
+        _units(), _revenue(), _amounts())
+    shared = _with_share(grouped, "total_revenue", "revenue_percentage")
+    return (shared.select("country", "total_orders", "unique_customers", "total_units_sold",
+                          "total_revenue", _mean("total_revenue", "_amounts").alias("avg_order_line_value"),
+                          "revenue_percentage")
             .orderBy(F.col("total_revenue").desc_nulls_first(), F.col("country").asc_nulls_last()))
 
 
@@ -108,8 +127,7 @@ def monthly_growth(df: DataFrame) -> DataFrame:
     monthly = df.groupBy(month_of().alias("sales_month")).agg(
         _revenue("monthly_revenue"), F.count_distinct("order_number").alias("monthly_orders"))
     by_month = Window.orderBy("sales_month")
-    prev = F.lag("monthly_revenue").over(by_month)
-    with_prev = monthly.withColumn("previous_month_revenue", prev)
+    with_prev = monthly.withColumn("previous_month_revenue", F.lag("monthly_revenue").over(by_month))
     change = (F.col("monthly_revenue") - F.col("previous_month_revenue")).cast(MONEY)
     return (with_prev.withColumn("revenue_change", change)
             .withColumn("growth_percentage",
@@ -122,10 +140,13 @@ def deal_size_mix(df: DataFrame) -> DataFrame:
     grouped = df.groupBy("deal_size").agg(
         F.count(F.lit(1)).alias("total_transactions"), _orders(),
         F.count_distinct("customer_name").alias("unique_customers"),
-        _units(), _revenue(), _mean_amount("avg_transaction_value"))
-    return (grouped
-            .withColumn("revenue_percentage", _share("total_revenue"))
-            .withColumn("transaction_percentage", _share("total_transactions", 0))
+        _units(), _revenue(), _amounts())
+    shared = _with_share(_with_share(grouped, "total_revenue", "revenue_percentage"),
+                         "total_transactions", "transaction_percentage", 0)
+    return (shared.select("deal_size", "total_transactions", "total_orders", "unique_customers",
+                          "total_units_sold", "total_revenue",
+                          _mean("total_revenue", "_amounts").alias("avg_transaction_value"),
+                          "revenue_percentage", "transaction_percentage")
             .orderBy(F.col("total_revenue").desc_nulls_first(), F.col("deal_size").asc_nulls_last()))
 
 
@@ -134,16 +155,16 @@ def product_line_ranking(df: DataFrame) -> DataFrame:
     grouped = df.groupBy("product_line").agg(
         _orders(), F.count_distinct("customer_name").alias("unique_customers"),
         F.count_distinct("product_code").alias("unique_products"),
-        _units(), _revenue(), _mean_amount("avg_transaction_value"))
+        _units(), _revenue(), _amounts())
     rank = F.rank().over(Window.orderBy(F.col("total_revenue").desc_nulls_first())).cast("bigint")
-    ranked = (grouped
-              .withColumn("revenue_percentage", _share("total_revenue"))
-              .withColumn("revenue_per_product",
-                          exact_ratio(F.col("total_revenue"), F.col("unique_products"), 2, 0))
+    ranked = (_with_share(grouped, "total_revenue", "revenue_percentage")
               .withColumn("revenue_rank", rank))
     return (ranked.select("revenue_rank", "product_line", "total_orders", "unique_customers",
                           "unique_products", "total_units_sold", "total_revenue",
-                          "avg_transaction_value", "revenue_percentage", "revenue_per_product")
+                          _mean("total_revenue", "_amounts").alias("avg_transaction_value"),
+                          "revenue_percentage",
+                          exact_ratio(F.col("total_revenue"), F.col("unique_products"), 2, 0)
+                          .alias("revenue_per_product"))
             .orderBy("revenue_rank", F.col("product_line").asc_nulls_last()))
 
 
