@@ -73,9 +73,21 @@ def is_number(text: Column) -> Column:
     return trim_ws(text).rlike(NUMBER_SHAPE)
 
 
-def is_fraction(value: Column) -> Column:
-    """True for a valid number that is not whole."""
-    return (value % F.lit(1)) != F.lit(0)
+def is_fraction(value: Column, text: Column | None = None) -> Column:
+    """True for a valid number that is not whole.
+
+    With the source `text`, the answer is read from the text where it can
+    be: plain digits are whole, and a plain decimal is not whole exactly
+    when a non-zero digit follows the point.  Only exponent forms use
+    decimal arithmetic, which is far slower.
+    """
+    slow = (value % F.lit(1)) != F.lit(0)
+    if text is None:
+        return slow
+    t = trim_ws(text)
+    return (F.when(t.rlike(r"^[+-]?\d+$"), F.lit(False))
+            .when(t.rlike(r"^[+-]?\d*\.\d*$"), t.rlike(r"\.\d*[1-9]"))
+            .otherwise(slow))
 
 
 def whole_number(value: Column, text: Column | None = None) -> Column:
@@ -85,7 +97,7 @@ def whole_number(value: Column, text: Column | None = None) -> Column:
     every value) are cast straight to bigint, skipping decimal arithmetic.
     """
     in_range = (value >= F.lit(_BIGINT_MIN)) & (value <= F.lit(_BIGINT_MAX))
-    slow = F.when(~is_fraction(value) & in_range, value.cast("bigint"))
+    slow = F.when(~is_fraction(value, text) & in_range, value.cast("bigint"))
     if text is None:
         return slow
     t = trim_ws(text)

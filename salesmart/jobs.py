@@ -107,7 +107,7 @@ def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every removed line with its reason and original text, written aside."""
-    return quality.write_quarantine(spark, _tagged(spark, tables_dir))
+    return quality.write_quarantine(spark, cleaning.materialize(_tagged(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- reports
@@ -176,7 +176,8 @@ def text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys sent more than once with different content, and the version kept."""
-    return quality.duplicate_key_conflicts(_tagged(spark, tables_dir))
+    return quality.duplicate_key_conflicts(
+        cleaning.materialize(_tagged(spark, tables_dir), cleaning.TAGGED_COLUMNS))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +188,8 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sender_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines per sending system."""
     files = read_table(spark, tables_dir, "feed_files")
-    return quality.sender_quality(_tagged(spark, tables_dir), files)
+    tagged = cleaning.materialize(_tagged(spark, tables_dir), cleaning.TAGGED_COLUMNS)
+    return quality.sender_quality(tagged, files)
 
 
 def approx_monthly_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,14 +63,14 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, str] = spec.DEFAULTS) ->
 def numeric_status(df: DataFrame) -> Column:
     """'fractional_integer', 'bad_number' or 'ok' over the five numbers of a line.
 
-    Expects the raw text columns raw_<HEADER> and the exact values
-    `_x_<column>` added by `tag_lines`.
+    Expects the marked text `_t_<column>` and the exact values `_x_<column>`
+    added by `tag_lines`.
     """
     fractional = F.lit(False)
     bad = F.lit(False)
     for col in spec.WHOLE_NUMBER_COLUMNS:
         exact = F.col(f"_x_{col}")
-        fractional = fractional | (exact.isNotNull() & is_fraction(exact))
+        fractional = fractional | (exact.isNotNull() & is_fraction(exact, F.col(f"_t_{col}")))
         bad = bad | F.col(col).isNull()
     for col in spec.MONEY_COLUMNS:
         bad = bad | F.col(col).isNull()
@@ -114,6 +114,7 @@ def tag_lines(feed: DataFrame, renames: Mapping[str, str] = spec.RENAMES,
         **{c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()},
     })
     step3 = step2.withColumns({
+        **{f"_t_{c}": F.col(c) for c in spec.WHOLE_NUMBER_COLUMNS},
         **{c: whole_number(F.col(f"_x_{c}"), F.col(c)) for c in spec.WHOLE_NUMBER_COLUMNS},
         **{c: F.col(f"_x_{c}") for c in spec.MONEY_COLUMNS},
     })
@@ -124,7 +125,8 @@ def tag_lines(feed: DataFrame, renames: Mapping[str, str] = spec.RENAMES,
               .when(F.col("numeric_status") != "ok", F.col("numeric_status"))
               .when(~in_range, F.lit("out_of_range")))
     tagged = step4.withColumn("reason", reason).drop(
-        "_critical_null", *[f"_x_{c}" for c in spec.WHOLE_NUMBER_COLUMNS + spec.MONEY_COLUMNS])
+        "_critical_null", *[f"_x_{c}" for c in spec.WHOLE_NUMBER_COLUMNS + spec.MONEY_COLUMNS],
+        *[f"_t_{c}" for c in spec.WHOLE_NUMBER_COLUMNS])
     return computed_once(tagged)
 
 
@@ -190,3 +192,22 @@ def clean(tagged: DataFrame, keys: Sequence[str] = spec.KEY,
 def clean_feed(feed: DataFrame) -> DataFrame:
     """The whole cleaner over raw feed lines, as one batch."""
     return clean(tag_lines(feed))
+
+
+def materialize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Write the frame once as Parquet under the checkpoint folder and read it back.
+
+    Used where several branches consume the same rows (the tagged lines, a
+    load's new rows): one write is cheaper than repeating the work for each
+    branch, and it cuts the lineage, so a lost executor re-reads files
+    instead of re-running the parse.  A plain write is a single job,
+    whereas an RDD checkpoint computes the plan twice.
+    """
+    from salesmart.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, "stage")
+    (df.select(*columns) if columns else df).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+TAGGED_COLUMNS = CLEAN_COLUMNS + ["reason"]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart import spec
 from salesmart.functions.text import rtrim_spaces
+from salesmart.operators.cleaning import materialize
 from salesmart.sources.stored_table import new_load_folder, read_stored
 
 
@@ -166,8 +167,8 @@ def ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal") -> DataF
     """
     ordered = (df.orderBy(*[F.col(c).asc_nulls_last() for c in order])
                .withColumn("_part", F.spark_partition_id())
-               .withColumn("_mono", F.monotonically_increasing_id())
-               .checkpoint())
+               .withColumn("_mono", F.monotonically_increasing_id()))
+    ordered = materialize(ordered)
     per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -200,7 +201,7 @@ def idempotent_append(spark: SparkSession, batch: DataFrame, path: str,
     existing = read_stored(spark, path)
     after = max_id(existing)
     # One evaluation of the batch: the count and the write see the same rows.
-    batch = batch.checkpoint()
+    batch = materialize(batch)
     batch_rows = batch.count()
     fresh = new_rows(batch, existing, keys)
     rows = with_created_at(with_surrogate_id(fresh, after, order), at)

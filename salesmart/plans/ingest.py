@@ -9,7 +9,8 @@ is appended; stored rows never change, so the first stored version of a key
 wins.
 
 Plan: that sequential definition is computed for all files at once.
-  1. One narrow pass tags every line (operators.cleaning.tag_lines).
+  1. One narrow pass tags every line (operators.cleaning.tag_lines); the
+     tagged lines are checkpointed once, since two branches read them.
   2. Keep-first per (file_id, key) gives each file's kept lines; Spark
      trims each map task to one row per group before the shuffle.
   3. Per-file counts and violations give each file's outcome (one row per
@@ -41,7 +42,8 @@ from pyspark.sql import functions as F
 
 from salesmart import spec
 from salesmart.operators import loading
-from salesmart.operators.cleaning import CLEAN_COLUMNS, LINE_ID, keep_first, tag_lines
+from salesmart.operators.cleaning import (CLEAN_COLUMNS, LINE_ID, TAGGED_COLUMNS, keep_first,
+                                         materialize, tag_lines)
 from salesmart.operators.quality import reject_counts
 from salesmart.operators.reports import table_stats
 from salesmart.sources.stored_table import read_stored
@@ -166,10 +168,10 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
     table = target.read()
     after = loading.max_id(table)
 
-    tagged = tag_lines(feed)
+    tagged = materialize(tag_lines(feed), TAGGED_COLUMNS)
     file_kept = file_kept_lines(tagged)
-    verdicts = file_verdicts(tagged, file_kept).checkpoint()
-    fresh = lines_to_insert(file_kept, verdicts, table).checkpoint()
+    verdicts = materialize(file_verdicts(tagged, file_kept))
+    fresh = materialize(lines_to_insert(file_kept, verdicts, table))
 
     inserted_per_file = fresh.groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"))
     outcomes = (verdicts.join(inserted_per_file, "file_id", "left")
