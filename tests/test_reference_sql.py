@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import glob
 import os
@@ -20,6 +21,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return str(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
@@ -34,6 +37,7 @@ def duck_for(data_dir):
     def get(scale):
         if scale not in cons:
             con = duckdb.connect()
+            con.execute("SET TimeZone = 'UTC'")
             for path in glob.glob(os.path.join(data_dir, scale, "*.parquet")):
                 name = os.path.basename(path)[: -len(".parquet")]
                 con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
