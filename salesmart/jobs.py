@@ -359,3 +359,13 @@ def ingest_to_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest.ingest_feed(spark, read_order_feed(spark, tables_dir), ledger, ledger_path=ledger,
                        target=target)
     return target.read()
+
+
+def customer_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored by their risk of ordering no more."""
+    return trends.customer_churn(read_order_lines(spark, tables_dir))
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue forecast for the next three months from the recent monthly trend."""
+    return trends.sales_forecast(read_order_lines(spark, tables_dir))

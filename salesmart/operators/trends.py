@@ -74,3 +74,71 @@ def revenue_anomalies(table: DataFrame, tagged_feed: DataFrame, window: int = 12
     return (_flag(monthly, "period", "revenue", "monthly_revenue", window, z_limit)
             .unionByName(_flag(daily, "period", "reject_rate", "daily_reject_rate", window, z_limit))
             .orderBy("kind", "period"))
+
+
+def customer_churn(df: DataFrame, single_order_days: int = 180, gap_factor: float = 2.0) -> DataFrame:
+    """Customers scored by their risk of ordering no more.
+
+    Per customer (non-null name): first and last order date, orders, the
+    mean gap between orders, days since the last order (to the table's
+    last order date), and risk = days since last order / mean gap.  A
+    customer is flagged when that silence exceeds `gap_factor` mean gaps,
+    or `single_order_days` for a customer with one order day.  One
+    aggregate per customer (map-side partial), then one row of table-wide
+    context broadcast by size; no per-customer window.
+    """
+    named = df.where(F.col("customer_name").isNotNull())
+    per_customer = named.groupBy("customer_name").agg(
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.count_distinct("order_number").alias("orders"),
+        F.count_distinct("order_date").alias("order_days"),
+        F.sum("total_amount").cast(reports.MONEY).alias("revenue"))
+    as_of = df.agg(F.max("order_date").alias("as_of_date"))
+    # as_of is a one-row aggregate: broadcasting it has a fixed size.
+    scored = per_customer.withColumn("_one", F.lit(1)).join(
+        F.broadcast(as_of.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    span = F.datediff("last_order_date", "first_order_date")
+    gap = F.when(F.col("order_days") > 1, span / (F.col("order_days") - 1))
+    silence = F.datediff("as_of_date", "last_order_date")
+    out = (scored.withColumn("mean_gap_days", gap.cast("double"))
+           .withColumn("days_since_last_order", silence)
+           .withColumn("churn_risk", F.when(F.col("mean_gap_days") > 0,
+                                            F.col("days_since_last_order") / F.col("mean_gap_days")))
+           .withColumn("likely_churned", F.when(F.col("mean_gap_days").isNull(),
+                                                F.col("days_since_last_order") > single_order_days)
+                       .otherwise(F.col("days_since_last_order") > gap_factor * F.col("mean_gap_days"))))
+    return out.select("customer_name", "first_order_date", "last_order_date", "orders", "revenue",
+                      "mean_gap_days", "days_since_last_order", "churn_risk", "likely_churned") \
+        .orderBy(F.col("churn_risk").desc_nulls_last(), "customer_name")
+
+
+def sales_forecast(df: DataFrame, history: int = 12, horizon: int = 3) -> DataFrame:
+    """Monthly revenue forecast by a least-squares trend over recent months.
+
+    The trend is fitted on the last `history` months with rows and carried
+    `horizon` months past the last one.  The monthly series has one row per
+    month, so the fit runs on a bounded frame; the table is scanned once.
+    """
+    monthly = (df.groupBy(reports.month_of().alias("sales_month"))
+               .agg(F.sum("total_amount").alias("revenue")))
+    last = monthly.agg(F.max("sales_month").alias("_last"))
+    # last is a one-row aggregate: broadcasting it has a fixed size.
+    indexed = (monthly.withColumn("_one", F.lit(1))
+               .join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
+               .withColumn("t", F.months_between("sales_month", "_last").cast("int"))
+               .where(F.col("t") > -history))
+    v = F.col("revenue").cast("double")
+    fit = indexed.agg(F.count(F.lit(1)).alias("n"), F.avg("t").alias("mt"), F.avg(v).alias("mv"),
+                      F.covar_pop(F.col("t").cast("double"), v).alias("c"),
+                      F.var_pop(F.col("t").cast("double")).alias("vt"),
+                      F.max("_last").alias("_last"))
+    slope = F.when(F.col("vt") > 0, F.col("c") / F.col("vt")).otherwise(F.lit(0.0))
+    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    forecast = steps.withColumn("slope", slope).select(
+        F.add_months("_last", F.col("step")).alias("sales_month"),
+        "step",
+        (F.col("mv") + F.col("slope") * (F.col("step") - F.col("mt"))).alias("forecast_revenue"),
+        F.col("slope").alias("monthly_trend"),
+        F.col("n").alias("months_fitted"))
+    return forecast.orderBy("sales_month")
