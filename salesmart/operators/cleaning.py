@@ -82,7 +82,8 @@ def numeric_status(df: DataFrame) -> Column:
 def tag_lines(feed: DataFrame, renames: Mapping[str, str] = spec.RENAMES,
               defaults: Mapping[str, str] = spec.DEFAULTS,
               markers: Iterable[str] = spec.NULL_MARKERS,
-              date_layouts: list[str] = spec.DATE_LAYOUTS) -> DataFrame:
+              date_layouts: list[str] = spec.DATE_LAYOUTS,
+              carry: Sequence[str] = ()) -> DataFrame:
     """Apply every row-local rule to raw feed lines in one projection.
 
     Input: file_id, line_no, received_at and the required feed headers as
@@ -90,13 +91,15 @@ def tag_lines(feed: DataFrame, renames: Mapping[str, str] = spec.RENAMES,
     raw_<HEADER>, the cleaned values under table names (order_date,
     defaults filled, exact numbers), numeric_status and `reason`, the first
     row-local rule the line fails (null when it passes all of them).
+    `carry` names extra input columns passed through unchanged, such as an
+    order of the caller's own for keep-first.
     """
     missing = missing_columns(feed, renames)
     if missing:
         raise ValueError(f"feed lacks required columns: {', '.join(missing)}")
     markers = list(markers)
     feed = spread(feed)
-    raw = feed.select(*LINE_ID, "received_at",
+    raw = feed.select(*LINE_ID, "received_at", *carry,
                       *[F.col(h).alias(RAW_PREFIX + h) for h in renames])
     marked = {dst: null_if_marker(F.col(RAW_PREFIX + src), markers) for src, dst in renames.items()}
     step1 = raw.withColumns({
@@ -183,10 +186,10 @@ CLEAN_COLUMNS = [
 
 
 def clean(tagged: DataFrame, keys: Sequence[str] = spec.KEY,
-          order: Sequence[str] = spec.FEED_ORDER) -> DataFrame:
+          order: Sequence[str] = spec.FEED_ORDER, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Valid lines reduced to the first per key: the cleaned batch."""
     valid = tagged.where(F.col("reason").isNull())
-    return keep_first(valid, keys, order).select(*CLEAN_COLUMNS)
+    return keep_first(valid, keys, order).select(*columns)
 
 
 def clean_feed(feed: DataFrame) -> DataFrame:
