@@ -1,12 +1,15 @@
 """Command-line runs: load landed feed lines into a table, or print the reports.
 
     python -m salesmart.cli ingest --feed FEED.parquet --table TABLE_FOLDER
+    python -m salesmart.cli ingest-csv --files FOLDER --table TABLE_FOLDER
     python -m salesmart.cli reports --table TABLE_FOLDER
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import glob
 import os
 
 from pyspark.sql import SparkSession
@@ -27,6 +30,20 @@ def _ingest(spark: SparkSession, feed_path: str, table_path: str) -> None:
     summary.show(truncate=False)
 
 
+def _ingest_csv(spark: SparkSession, folder: str, table_path: str) -> None:
+    """Load every *.csv file under `folder`, numbered in name order."""
+    paths = sorted(glob.glob(os.path.join(folder, "**", "*.csv"), recursive=True))
+    rows = [(i + 1, "file:" + os.path.abspath(p),
+             dt.datetime.fromtimestamp(os.path.getmtime(p), dt.timezone.utc)) for i, p in enumerate(paths)]
+    files = spark.createDataFrame(rows, "file_id bigint, location string, modified_at timestamp")
+    if not os.path.exists(table_path):
+        stored_table.create_table(spark, table_path)
+    result, checks = ingest.load_csv_files(spark, files, table_path)
+    checks.orderBy("file_id").show(truncate=False)
+    ingest.run_summary(spark, ingest.ledger_outcomes(spark, result.ledger_path),
+                       stored_table.read_stored(spark, table_path)).show(truncate=False)
+
+
 def _reports(spark: SparkSession, table_path: str) -> None:
     table = stored_table.read_stored(spark, table_path)
     for name, report in reports.REPORTS.items():
@@ -41,12 +58,17 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.add_parser("ingest", help="load landed feed lines into the stored table")
     load.add_argument("--feed", required=True, help="Parquet of landed feed lines")
     load.add_argument("--table", required=True, help="stored table folder (created if absent)")
+    csv = sub.add_parser("ingest-csv", help="load a folder of delivered CSV files")
+    csv.add_argument("--files", required=True, help="folder searched for *.csv files")
+    csv.add_argument("--table", required=True, help="stored table folder (created if absent)")
     rep = sub.add_parser("reports", help="print the seven reports and the table statistics")
     rep.add_argument("--table", required=True)
     args = parser.parse_args(argv)
     spark = configure(SparkSession.builder.appName("salesmart")).getOrCreate()
     if args.command == "ingest":
         _ingest(spark, args.feed, args.table)
+    elif args.command == "ingest-csv":
+        _ingest_csv(spark, args.files, args.table)
     else:
         _reports(spark, args.table)
 

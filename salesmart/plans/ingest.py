@@ -304,3 +304,23 @@ def ingest_with_interruption(spark: SparkSession, feed: DataFrame, table_path: s
     if result is None:
         raise RuntimeError("the load did not finish after restarts")
     return result
+
+
+def load_csv_files(spark: SparkSession, files: DataFrame, table_path: str,
+                   ledger_path: str | None = None) -> tuple[IngestResult, DataFrame]:
+    """Read delivered CSV files, check their headers and load them, file by file.
+
+    `files` lists file_id, location (URI) and modified_at of each file.
+    Files whose header lacks a required name or that hold an over-long
+    record are left out whole; the rest are cleaned, gated and appended
+    like any feed, in order of (modified_at, file_id).  Returns the load's
+    result and the header check of every file.
+    """
+    from salesmart.sources import csv_files
+
+    records = materialize(csv_files.read_records(spark, files))
+    checks = csv_files.header_check(records, files)
+    scanned = csv_files.csv_scan(records, checks)
+    feed = (scanned.join(files.select("file_id", F.col("modified_at").alias("received_at")), "file_id")
+            .withColumnRenamed("record_no", "line_no"))
+    return ingest_feed(spark, feed, table_path, ledger_path=ledger_path), checks

@@ -13,7 +13,7 @@ import pytest
 from salesmart import jobs
 from salesmart.operators import sql
 
-SCALES = ["sf0.001", "sf0.01"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 def _norm(v):
