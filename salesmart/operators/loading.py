@@ -191,17 +191,21 @@ def append_rows(rows: DataFrame, path: str) -> int:
 
 def idempotent_append(spark: SparkSession, batch: DataFrame, path: str,
                       at: dt.datetime | None = None, keys: Sequence[str] = spec.KEY,
-                      order: Sequence[str] = spec.FEED_ORDER) -> dict[str, int]:
+                      order: Sequence[str] = spec.FEED_ORDER, gate: bool = True) -> dict[str, int]:
     """Insert the batch's unseen keys into the table at `path`.
 
     `batch` holds the load columns in stored types plus the `order` columns.
-    Returns batch_rows, inserted, skipped and table_rows.  A replay inserts
-    nothing, because every key it carries is then stored.
+    With `gate`, the batch is checked against the table rules first and one
+    violation fails the whole batch before anything is written.  Returns
+    batch_rows, inserted, skipped and table_rows.  A replay inserts nothing,
+    because every key it carries is then stored.
     """
     existing = read_stored(spark, path)
     after = max_id(existing)
     # One evaluation of the batch: the count and the write see the same rows.
     batch = materialize(batch)
+    if gate:
+        assert_batch_passes(constraint_violations(batch, keys))
     batch_rows = batch.count()
     fresh = new_rows(batch, existing, keys)
     rows = with_created_at(with_surrogate_id(fresh, after, order), at)

@@ -42,8 +42,8 @@ from pyspark.sql import functions as F
 
 from salesmart import spec
 from salesmart.operators import loading
-from salesmart.operators.cleaning import (CLEAN_COLUMNS, LINE_ID, TAGGED_COLUMNS, keep_first,
-                                         materialize, tag_lines)
+from salesmart.operators.cleaning import (CLEAN_COLUMNS, TAGGED_COLUMNS, keep_first, materialize,
+                                         tag_lines)
 from salesmart.operators.quality import reject_counts
 from salesmart.operators.reports import table_stats
 from salesmart.sources.stored_table import read_stored

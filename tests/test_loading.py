@@ -89,3 +89,16 @@ def test_append_inserts_unseen_keys_and_a_replay_inserts_nothing(spark):
     assert stored.status == "Stored" and stored.id == 1
     new = table.where("order_line_number = 2").first()
     assert new.id > 1 and new.created_at == dt.datetime(2024, 7, 1)
+
+
+def test_a_batch_breaking_a_rule_fails_whole_and_writes_nothing(spark):
+    import pytest
+
+    path = new_work_dir(spark, "test-gate")
+    stored_table.create_table(spark, path, table_rows(spark, [(1, 100, 1, "Stored")]))
+    raw = cleaning.tag_lines(feed(spark, [(1, 1, at(1), {"ORDERNUMBER": "5"}),
+                                          (1, 2, at(1), {"ORDERNUMBER": "5"})]))
+    repeated = loading.narrow(raw.where(F.col("reason").isNull()).select(*cleaning.CLEAN_COLUMNS))
+    with pytest.raises(ValueError, match="key_unique"):
+        loading.idempotent_append(spark, repeated, path)
+    assert stored_table.read_stored(spark, path).count() == 1
