@@ -238,8 +238,6 @@ def _table_copy(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     """A writable stored table holding the rows of order_lines."""
     path = new_work_dir(spark, purpose)
     stored_table.create_table(spark, path, read_order_lines(spark, tables_dir))
-    for ledger in (ingest.default_ledger(path), path + "_ledger_first", path + "_ledger_second"):
-        ingest.create_ledger(spark, ledger)
     return path
 
 

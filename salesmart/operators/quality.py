@@ -182,9 +182,13 @@ VERSION_COLUMNS = ["order_date", "status", "product_code", "product_line", "cust
 def duplicate_key_conflicts(tagged: DataFrame) -> DataFrame:
     """Keys with two or more distinct valid versions, and the line kept for each."""
     valid = tagged.where(F.col("reason").isNull())
-    per_key = valid.groupBy(*spec.KEY).agg(
-        F.count_distinct(*LINE_ID).alias("lines"),
-        F.count_distinct(F.struct(*VERSION_COLUMNS)).alias("versions"))
+    # A line has exactly one version, so per key the versions are the
+    # (key, version) groups and its lines add up over them: one distinct
+    # count, and no multi-distinct expansion of the rows.
+    per_version = valid.groupBy(*spec.KEY, *VERSION_COLUMNS).agg(
+        F.count_distinct(*LINE_ID).alias("_lines"))
+    per_key = per_version.groupBy(*spec.KEY).agg(
+        F.sum("_lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("versions"))
     conflicted = per_key.where(F.col("versions") >= 2)
     kept = keep_first(valid).select(*spec.KEY, F.col("file_id").alias("kept_file_id"),
                                     F.col("line_no").alias("kept_line_no"))

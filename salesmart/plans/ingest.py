@@ -231,9 +231,10 @@ def replay(spark: SparkSession, feed: DataFrame, table_path: str) -> DataFrame:
     The second run judges every file again (it does not skip recorded
     files), starting from the table the first run left.
     """
-    first = ingest_feed(spark, feed, table_path, ledger_path=table_path + "_ledger_first")
-    second = ingest_feed(spark, feed, table_path, ledger_path=table_path + "_ledger_second",
-                         resume=False)
+    first_ledger = create_ledger(spark, table_path + "_ledger_first")
+    second_ledger = create_ledger(spark, table_path + "_ledger_second")
+    first = ingest_feed(spark, feed, table_path, ledger_path=first_ledger)
+    second = ingest_feed(spark, feed, table_path, ledger_path=second_ledger, resume=False)
     a = ledger_outcomes(spark, first.ledger_path).select(
         "file_id", F.col("inserted").alias("inserted_first"))
     b = ledger_outcomes(spark, second.ledger_path).select(
