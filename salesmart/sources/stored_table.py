@@ -69,12 +69,14 @@ def describe_table(spark: SparkSession, table: DataFrame, table_name: str = "ord
 def write_month_partitioned(df: DataFrame, path: str) -> str:
     """Write the table laid out by order month, one folder per month.
 
-    Rows are hash-partitioned on the month before writing, so each month's
-    rows land in few files; within a month they are sorted by date and key,
+    Rows are range-partitioned on (month, date, key) before writing: each
+    task writes a contiguous slice, so a month's rows land in few files,
+    yet a month holding a large share of the rows is split over several
+    tasks instead of one.  Within a task rows are sorted by date and key,
     which keeps Parquet row-group statistics tight for date and key filters.
     """
     laid = (df.withColumn(LAYOUT_COLUMN, F.trunc("order_date", "month"))
-            .repartition(LAYOUT_COLUMN)
+            .repartitionByRange(LAYOUT_COLUMN, "order_date", *spec.KEY)
             .sortWithinPartitions(LAYOUT_COLUMN, "order_date", *spec.KEY))
     laid.write.mode("errorifexists").partitionBy(LAYOUT_COLUMN).parquet(path)
     return path
