@@ -21,7 +21,7 @@ Plan: that sequential definition is computed for all files at once.
   5. The new lines are checkpointed once, then counted per file and
      appended in one write, with ids increasing in feed order and one
      load time per file.
-No step loops over files on the driver, collects rows, or moves a file or
+No step loops over files on the Spark driver, collects rows, or moves a file or
 key group into one task.  The outcome of every file is recorded in a
 ledger beside the table, so a stopped run can be restarted: files with a
 recorded outcome are skipped, and keys already stored are skipped anyway.
