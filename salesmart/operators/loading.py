@@ -177,7 +177,7 @@ def ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal") -> DataF
             .drop("_part", "_mono", "_first", "_offset"))
 
 
-def append_rows(rows: DataFrame, path: str) -> int:
+def append_rows(rows: DataFrame, path: str, run_id: str | None = None) -> int:
     """Append finished table rows as a new load folder; returns rows written.
 
     The count is observed in the same job that writes, so it is the count
@@ -185,7 +185,7 @@ def append_rows(rows: DataFrame, path: str) -> int:
     """
     seen = Observation("append")
     rows.select(*spec.TABLE_COLUMNS).observe(seen, F.count(F.lit(1)).alias("n")) \
-        .write.mode("errorifexists").parquet(new_load_folder(path))
+        .write.mode("errorifexists").parquet(new_load_folder(path, run_id))
     return int(seen.get.get("n", 0))
 
 

@@ -46,7 +46,7 @@ from salesmart.operators.cleaning import (CLEAN_COLUMNS, TAGGED_COLUMNS, keep_fi
                                          tag_lines)
 from salesmart.operators.quality import reject_counts
 from salesmart.operators.reports import table_stats
-from salesmart.sources.stored_table import read_stored
+from salesmart.sources.stored_table import load_committed, read_stored
 
 FILE_ORDER = ["received_at", "file_id"]
 OUTCOME_COLUMNS = [
@@ -58,7 +58,7 @@ OUTCOME_COLUMNS = [
 
 LEDGER_SCHEMA = ("file_id bigint, received_at timestamp, outcome string, "
                  + ", ".join(f"{c} bigint" for c in OUTCOME_COLUMNS[3:])
-                 + ", run_started timestamp_ntz")
+                 + ", run_started timestamp_ntz, run_id string")
 
 
 @dataclass
@@ -121,15 +121,28 @@ def create_ledger(spark: SparkSession, ledger_path: str) -> str:
     return ledger_path
 
 
-def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
-    """Recorded file outcomes, or None before the first run."""
+def read_ledger(spark: SparkSession, ledger_path: str, target=None) -> DataFrame | None:
+    """Recorded file outcomes of finished runs, or None before the first run.
+
+    A run records its outcomes before it writes its rows.  With `target`,
+    a run that inserted rows counts only once its rows are committed; the
+    outcomes of a run stopped in between are ignored, so a restart redoes
+    those files and records their counts exactly.  The check runs once per
+    recorded run, on the Spark driver.
+    """
     try:
-        return (spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true")
-                .parquet(ledger_path))
+        recorded = (spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true")
+                    .parquet(ledger_path))
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+    if target is None:
+        return recorded
+    runs = recorded.groupBy("run_id").agg(F.sum("inserted").alias("_inserted")).collect()
+    finished = [r["run_id"] for r in runs
+                if r["run_id"] is not None and (not r["_inserted"] or target.committed(r["run_id"]))]
+    return recorded.where(F.col("run_id").isin(finished))
 
 
 class ParquetTable:
@@ -142,8 +155,11 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return read_stored(self.spark, self.path)
 
-    def append(self, rows: DataFrame) -> int:
-        return loading.append_rows(rows, self.path)
+    def committed(self, run_id: str) -> bool:
+        return load_committed(self.spark, self.path, run_id)
+
+    def append(self, rows: DataFrame, run_id: str | None = None) -> int:
+        return loading.append_rows(rows, self.path, run_id)
 
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
@@ -159,12 +175,12 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
     """
     ledger_path = ledger_path or default_ledger(table_path)
     start = start or dt.datetime.now(dt.timezone.utc)
+    target = target or ParquetTable(spark, table_path)
     if read_ledger(spark, ledger_path) is None:
         create_ledger(spark, ledger_path)
-    done = read_ledger(spark, ledger_path) if resume else None
+    done = read_ledger(spark, ledger_path, target) if resume else None
     if done is not None:
         feed = feed.join(done.select("file_id").distinct(), "file_id", "left_anti")
-    target = target or ParquetTable(spark, table_path)
     table = target.read()
     after = loading.max_id(table)
 
@@ -180,11 +196,15 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
                                               F.col("kept") - F.col("inserted")).otherwise(F.lit(0)))
                 .select(*OUTCOME_COLUMNS))
 
+    run_id = _stamp(start)
+    # Outcomes first, rows second: the outcomes count only once the rows of
+    # their run are committed (see read_ledger).
+    outcomes.withColumn("run_started", F.lit(loading.load_time(start)).cast("timestamp_ntz")) \
+        .withColumn("run_id", F.lit(run_id)) \
+        .write.mode("errorifexists").parquet(os.path.join(ledger_path, f"run-{run_id}"))
     stamped = loading.with_surrogate_id(fresh, after, spec.FEED_ORDER) \
         .join(created_at_per_file(verdicts, start), "file_id", "inner")
-    inserted = target.append(stamped)
-    outcomes.withColumn("run_started", F.lit(loading.load_time(start)).cast("timestamp_ntz")) \
-        .write.mode("errorifexists").parquet(os.path.join(ledger_path, f"run-{_stamp(start)}"))
+    inserted = target.append(stamped, run_id)
     return IngestResult(outcomes=outcomes, inserted=inserted,
                         table_path=table_path, ledger_path=ledger_path)
 
@@ -193,9 +213,9 @@ def _stamp(start: dt.datetime) -> str:
     return f"{loading.load_time(start):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def ledger_outcomes(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Every file outcome recorded for a table, in feed order."""
-    done = read_ledger(spark, ledger_path)
+def ledger_outcomes(spark: SparkSession, ledger_path: str, target=None) -> DataFrame:
+    """Every file outcome recorded by a finished run, in feed order."""
+    done = read_ledger(spark, ledger_path, target)
     if done is None:
         done = spark.createDataFrame([], LEDGER_SCHEMA)
     return done.select(*OUTCOME_COLUMNS).orderBy(*FILE_ORDER)

@@ -17,6 +17,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +35,21 @@ def create_table(spark: SparkSession, path: str, rows: DataFrame | None = None)
     return path
 
 
-def new_load_folder(path: str) -> str:
-    """A fresh folder inside the table for one load's rows."""
-    return os.path.join(path, f"load-{uuid.uuid4().hex}")
+def new_load_folder(path: str, run_id: str | None = None) -> str:
+    """The folder inside the table for one load's rows, named by its run."""
+    return os.path.join(path, f"load-{run_id or uuid.uuid4().hex}")
+
+
+def load_committed(spark: SparkSession, path: str, run_id: str) -> bool:
+    """Whether the load folder of `run_id` was committed (Spark wrote _SUCCESS)."""
+    marker = os.path.join(new_load_folder(path, run_id), "_SUCCESS")
+    try:
+        spark.read.format("text").load(marker).limit(1).collect()
+        return True
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -83,3 +83,20 @@ def test_restated_months_lists_only_changed_months(spark):
         [("2024-03-01", 0, 3)]
     assert all(r.lines_after > r.lines_before for r in got)
     assert got[0].revenue_added > 0
+
+
+def test_outcomes_of_a_run_whose_rows_never_landed_are_ignored(spark):
+    path = _table(spark, "test-ghost-run")
+    ledger = ingest.default_ledger(path)
+    ingest.create_ledger(spark, ledger)
+    # A run that recorded outcomes for file 1 and then stopped before its rows were committed.
+    ghost = spark.createDataFrame(
+        [(1, at(1), "loaded", 5, 1, 0, 0, 0, 0, 1, 3, 0, 2, 1, None, "stopped-run")], ingest.LEDGER_SCHEMA)
+    ghost.write.parquet(f"{ledger}/run-stopped-run")
+    target = ingest.ParquetTable(spark, path)
+    assert ingest.read_ledger(spark, ledger, target).count() == 0
+    result = ingest.ingest_feed(spark, feed(spark, LINES), path)
+    assert {r.file_id: r.inserted for r in result.outcomes.collect()} == {1: 2, 2: 0, 3: 1}
+    assert stored_table.read_stored(spark, path).count() == 4
+    recorded = ingest.ledger_outcomes(spark, ledger, target).collect()
+    assert sorted(r.file_id for r in recorded) == [1, 2, 3]
