@@ -343,8 +343,8 @@ def ingest_to_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed load into a relational table over JDBC, in batches of 100 rows.
 
     The database is an in-memory Derby database inside this job's own
-    process, since no database server may be started here; pass another
-    URL to `jdbc_table.JdbcTable` to load a real server.
+    process, so the job needs no server; pass another URL (and table
+    statement) to `jdbc_table.JdbcTable` to load a database server.
     """
     name = new_work_dir(spark, "jdbc").rsplit("/", 1)[-1].replace("-", "_")
     target = jdbc_table.JdbcTable(spark, f"jdbc:derby:memory:{name};create=true",
