@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from salesmart.llm.word_hashes import IS_WORD, hash_words, text_bytes, text_slices
 
@@ -161,21 +162,20 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 16_
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, text_column: str = "text") -> DataFrame:
-    """All rows and columns of docs with a further column score, from 0 to 1: how likely label 1 is.
+    """Every row as a struct `row` with its score, from 0 to 1: how likely label 1 is.
 
-    A null text is scored as an empty one.  docs must have no column named score.
+    A null text is scored as an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = docs.columns
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_column).alias("text"))
 
     def score(batches):
         for batch in batches:
-            for part in text_slices(batch, text_column):
-                values = shared.value.scores(*text_features(part.column(text_column)))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values)], names=[*fields, "score"])
+            for part in text_slices(batch, "text"):
+                values = shared.value.scores(*text_features(part.column("text")))
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(values)], names=["row", "score"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, (schema + ", " if schema else "") + "score double")
+    return rows.mapInArrow(score, StructType([rows.schema["row"], StructField("score", DoubleType())]))
 
 
 def held_out(id_column: Column, folds: int) -> Column:

@@ -85,5 +85,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from labelled documents outside the test part."""
     docs, held_out = table(spark, folder, "documents"), quality_model.held_out(F.col("doc_id"), 5)
     model = quality_model.fit_quality_model(docs, table(spark, folder, "labels").where(~held_out))
-    return quality_model.score_quality(docs.select("doc_id", "text"), model).select(
+    return quality_model.score_quality(docs.select("doc_id", "text"), model).select("row.doc_id", "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

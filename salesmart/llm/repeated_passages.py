@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from salesmart.llm.grouped import bucket_count, map_groups, packets, unpack
 from salesmart.llm.run_length_index import RunLengthIndex
@@ -183,7 +184,8 @@ def remove_repeats(docs: DataFrame, least: int = 100, id_column: str = "doc_id",
                     names=names)
 
     return rows.withColumn("twin", twin).join(spans, ["id", "twin"], "left").select("row", "text", "spans") \
-        .mapInArrow(remove, f"row {rows.schema['row'].dataType.simpleString()}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+        .mapInArrow(remove, StructType([rows.schema["row"], *[StructField(n, LongType()) for n in names[1:4]],
+                                        StructField("kept", BinaryType())]))
 
 
 def without(data: bytes, spans: list[dict[str, int]] | None) -> tuple[int, int, int, bytes]:

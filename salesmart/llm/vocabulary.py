@@ -113,7 +113,7 @@ class MemoisedEncoder:
     """
 
     def __init__(self, words: Vocabulary, encode_pieces: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 600_000):
+                 limit: int = 1_200_000):
         self.words = words
         self.encode_pieces = encode_pieces
         self.limit = limit
