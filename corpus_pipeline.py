@@ -20,8 +20,7 @@ from salesmart.llm.shared_folder import SharedFolder
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality model scores 0.3 or more; it learns from the labelled ones among docs."""
     model = quality_model.fit_quality_model(docs, table(spark, tables, "labels"))
-    scored = quality_model.score_quality(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.where("score >= 0.3").select("row.*")
+    return quality_model.score_quality(docs, model).where("score >= 0.3").select("row.*")
 
 
 def passing_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
