@@ -51,7 +51,8 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def discounts(tally: np.ndarray) -> tuple[float, float, float]:
     """What to take off counts of 1, 2 and more, from how many things were seen 1, 2, 3 and 4 times.
 
-    Small corpora may lack one of them; a discount then is half its count.
+    A discount stays between 0 and its count.  Small corpora may lack one of the figures; the discount
+    then is half its count.
     """
     n = tally.astype(np.float64)
     share = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.0

@@ -196,7 +196,8 @@ def test_language_model_equals_its_formula(docs, texts):
 
     def discounts(counts):
         n = Counter(counts.values())
-        return [0, *[k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]]
+        raw = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[k + 1] else k / 2 for k in (1, 2, 3)]
+        return [0, *[min(max(d, 0), k) for k, d in enumerate(raw, 1)]]
 
     off, word_off = discounts(pairs), discounts(heads)
     spare = sum(word_off[min(n, 3)] for n in heads.values()) / len(pairs)
