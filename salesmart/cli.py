@@ -8,11 +8,9 @@
 from __future__ import annotations
 
 import argparse
-import datetime as dt
-import glob
-import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import reports
 from salesmart.plans import ingest
@@ -21,26 +19,31 @@ from salesmart.sources import stored_table
 
 
 def _ingest(spark: SparkSession, feed_path: str, table_path: str) -> None:
-    if not os.path.exists(table_path):
+    if not stored_table.exists(spark, table_path):
         stored_table.create_table(spark, table_path)
     result = ingest.ingest_feed(spark, spark.read.parquet(feed_path), table_path)
-    summary = ingest.run_summary(spark, ingest.ledger_outcomes(spark, result.ledger_path),
+    target = ingest.ParquetTable(spark, table_path)
+    summary = ingest.run_summary(spark, ingest.ledger_outcomes(spark, result.ledger_path, target),
                                  stored_table.read_stored(spark, table_path))
     result.outcomes.orderBy(*ingest.FILE_ORDER).show(truncate=False)
     summary.show(truncate=False)
 
 
 def _ingest_csv(spark: SparkSession, folder: str, table_path: str) -> None:
-    """Load every *.csv file under `folder`, numbered in name order."""
-    paths = sorted(glob.glob(os.path.join(folder, "**", "*.csv"), recursive=True))
-    rows = [(i + 1, "file:" + os.path.abspath(p),
-             dt.datetime.fromtimestamp(os.path.getmtime(p), dt.timezone.utc)) for i, p in enumerate(paths)]
-    files = spark.createDataFrame(rows, "file_id bigint, location string, modified_at timestamp")
-    if not os.path.exists(table_path):
+    """Load every *.csv file under `folder` that was not loaded before.
+
+    A file is known by its path and content, so files that arrive later, whatever their names,
+    change no other file's identity.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true")
+             .load(folder).select(F.shiftrightunsigned(F.xxhash64("path", "content"), 1).alias("file_id"),
+                                  F.col("path").alias("location"), F.col("modificationTime").alias("modified_at")))
+    if not stored_table.exists(spark, table_path):
         stored_table.create_table(spark, table_path)
     result, checks = ingest.load_csv_files(spark, files, table_path)
     checks.orderBy("file_id").show(truncate=False)
-    ingest.run_summary(spark, ingest.ledger_outcomes(spark, result.ledger_path),
+    target = ingest.ParquetTable(spark, table_path)
+    ingest.run_summary(spark, ingest.ledger_outcomes(spark, result.ledger_path, target),
                        stored_table.read_stored(spark, table_path)).show(truncate=False)
 
 

@@ -73,32 +73,36 @@ def is_number(text: Column) -> Column:
     return trim_ws(text).rlike(NUMBER_SHAPE)
 
 
-def is_fraction(value: Column, text: Column | None = None) -> Column:
-    """True for a valid number that is not whole.
+def is_fraction(text: Column) -> Column:
+    """True for text that is a valid number but not a whole one, of any size.
 
-    With the source `text`, the answer is read from the text where it can
-    be: plain digits are whole, and a plain decimal is not whole exactly
-    when a non-zero digit follows the point.  Only exponent forms use
-    decimal arithmetic, which is far slower.
+    Read from the digits alone: plain digits are whole, a plain decimal is not whole exactly when a
+    non-zero digit follows the point, and an exponent moves the point first.
     """
-    slow = (value % F.lit(1)) != F.lit(0)
-    if text is None:
-        return slow
     t = trim_ws(text)
+    exponent = F.regexp_extract(t, r"[eE]([+-]?\d+)$", 1).try_cast("bigint")
+    after_point = F.length(F.regexp_extract(t, r"\.(\d*?)0*[eE]", 1))
+    end_zeros = F.when(after_point == 0, F.length(F.regexp_extract(t, r"(0*)(?:\.0*)?[eE]", 1))).otherwise(0)
+    # An exponent too long for a bigint says by its sign where the point goes.
+    moved = F.coalesce(after_point - end_zeros > exponent, t.rlike(r"[eE]-"))
     return (F.when(t.rlike(r"^[+-]?\d+$"), F.lit(False))
-            .when(t.rlike(r"^[+-]?\d*\.\d*$"), t.rlike(r"\.\d*[1-9]"))
-            .otherwise(slow))
+            .when(t.rlike(r"^[+-]?\d*\.\d*$"), t.rlike(NUMBER_SHAPE) & t.rlike(r"\.\d*[1-9]"))
+            .otherwise(t.rlike(NUMBER_SHAPE) & t.rlike(r"^[+-]?[0.]*[1-9]") & moved))
 
 
-def whole_number(value: Column, text: Column | None = None) -> Column:
-    """A whole decimal within bigint as a bigint; null otherwise.
+def is_negative(text: Column) -> Column:
+    """True for a number below zero, however close: told from its sign and digits, before rounding."""
+    return trim_ws(text).rlike(r"^-[0.]*[1-9]")
 
-    With the source `text`, plain digit strings of up to 18 digits (nearly
-    every value) are cast straight to bigint, skipping decimal arithmetic.
+
+def whole_number(value: Column, text: Column) -> Column:
+    """A whole number within bigint as a bigint; null otherwise.
+
+    `value` is the text's exact number.  Plain digit strings of up to 18
+    digits (nearly every value) are cast straight to bigint, skipping
+    decimal arithmetic.
     """
     in_range = (value >= F.lit(_BIGINT_MIN)) & (value <= F.lit(_BIGINT_MAX))
-    slow = F.when(~is_fraction(value, text) & in_range, value.cast("bigint"))
-    if text is None:
-        return slow
+    slow = F.when(~is_fraction(text) & in_range, value.cast("bigint"))
     t = trim_ws(text)
     return F.when(t.rlike(r"^[+-]?\d{1,18}$"), t.cast("bigint")).otherwise(slow)

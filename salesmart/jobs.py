@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import spec
+from salesmart.functions.parsing import parse_date
+from salesmart.functions.text import null_if_marker
 from salesmart.operators import cleaning, loading, quality, reports, trends
 from salesmart.operators.cleaning import LINE_ID, RAW_PREFIX
 from salesmart.plans import ingest
 from salesmart.session import new_work_dir
 from salesmart.sources import jdbc_table, stored_table
-from salesmart.sources.tables import read_order_feed, read_order_lines, read_table
+from salesmart.sources.tables import read_feed_to_parse, read_order_feed, read_order_lines, read_table
 
 
 def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.tag_lines(read_order_feed(spark, tables_dir))
+    return cleaning.tag_lines(read_feed_to_parse(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- cleaning steps
@@ -41,22 +43,30 @@ def select_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.distinct_lines(cleaning.select_required(feed, keep=LINE_ID))
 
 
+def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines with their order-date text and the date read from it; no other column is read."""
+    text = read_order_feed(spark, tables_dir).select(
+        *LINE_ID, null_if_marker(F.col("ORDERDATE")).alias("order_date_text"))
+    return cleaning.computed_once(text.withColumn("order_date", parse_date(F.col("order_date_text"))))
+
+
 def parse_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed line once, with its order-date text and the date read from it."""
-    return cleaning.distinct_lines(
-        _tagged(spark, tables_dir).select(*LINE_ID, "order_date_text", "order_date"))
+    return cleaning.distinct_lines(_dated(spark, tables_dir))
 
 
 def drop_invalid_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines whose order date could be read."""
-    kept = _tagged(spark, tables_dir).where(F.col("order_date").isNotNull())
+    kept = _dated(spark, tables_dir).where(F.col("order_date").isNotNull())
     return cleaning.distinct_lines(kept.select(*LINE_ID, "order_date"))
 
 
 def fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed line once, with defaults in the five optional text columns."""
-    return cleaning.distinct_lines(
-        _tagged(spark, tables_dir).select(*LINE_ID, *spec.OPTIONAL_TEXT))
+    headers = {c: h for h, c in spec.RENAMES.items()}
+    marked = read_order_feed(spark, tables_dir).select(
+        *LINE_ID, *[null_if_marker(F.col(headers[c])).alias(c) for c in spec.OPTIONAL_TEXT])
+    return cleaning.distinct_lines(cleaning.fill_defaults(marked))
 
 
 def _marked_critical(tagged: DataFrame) -> DataFrame:
@@ -253,7 +263,7 @@ def idempotent_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, tables_dir: str) -> ingest.IngestResult:
     path = _table_copy(spark, tables_dir, "ingest")
-    return ingest.ingest_feed(spark, read_order_feed(spark, tables_dir), path)
+    return ingest.ingest_feed(spark, read_feed_to_parse(spark, tables_dir), path)
 
 
 def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,13 +299,6 @@ def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.restated_months(before, after)
 
 
-def resume_interrupted_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop the load part-way, restart it, and return the finished table."""
-    path = _table_copy(spark, tables_dir, "resume")
-    ingest.ingest_with_interruption(spark, read_order_feed(spark, tables_dir), path)
-    return stored_table.read_stored(spark, path)
-
-
 # ---------------------------------------------------------------- table layout
 
 def table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart import spec
-from salesmart.functions.parsing import exact_number, is_fraction, parse_date, whole_number
+from salesmart.functions.parsing import exact_number, is_fraction, is_negative, parse_date, whole_number
 from salesmart.functions.text import null_if_marker
 
 LINE_ID = ["file_id", "line_no"]
@@ -63,14 +63,12 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, str] = spec.DEFAULTS) ->
 def numeric_status(df: DataFrame) -> Column:
     """'fractional_integer', 'bad_number' or 'ok' over the five numbers of a line.
 
-    Expects the marked text `_t_<column>` and the exact values `_x_<column>`
-    added by `tag_lines`.
+    Expects the marked text `_t_<column>` added by `tag_lines`.
     """
     fractional = F.lit(False)
     bad = F.lit(False)
     for col in spec.WHOLE_NUMBER_COLUMNS:
-        exact = F.col(f"_x_{col}")
-        fractional = fractional | (exact.isNotNull() & is_fraction(exact, F.col(f"_t_{col}")))
+        fractional = fractional | is_fraction(F.col(f"_t_{col}"))
         bad = bad | F.col(col).isNull()
     for col in spec.MONEY_COLUMNS:
         bad = bad | F.col(col).isNull()
@@ -98,7 +96,6 @@ def tag_lines(feed: DataFrame, renames: Mapping[str, str] = spec.RENAMES,
     if missing:
         raise ValueError(f"feed lacks required columns: {', '.join(missing)}")
     markers = list(markers)
-    feed = spread(feed)
     raw = feed.select(*LINE_ID, "received_at", *carry,
                       *[F.col(h).alias(RAW_PREFIX + h) for h in renames])
     marked = {dst: null_if_marker(F.col(RAW_PREFIX + src), markers) for src, dst in renames.items()}
@@ -119,35 +116,21 @@ def tag_lines(feed: DataFrame, renames: Mapping[str, str] = spec.RENAMES,
     step3 = step2.withColumns({
         **{f"_t_{c}": F.col(c) for c in spec.WHOLE_NUMBER_COLUMNS},
         **{c: whole_number(F.col(f"_x_{c}"), F.col(c)) for c in spec.WHOLE_NUMBER_COLUMNS},
+        "_below_zero": is_negative(F.col("unit_price")) | is_negative(F.col("total_amount")),
         **{c: F.col(f"_x_{c}") for c in spec.MONEY_COLUMNS},
     })
     step4 = step3.withColumn("numeric_status", numeric_status(step3))
-    in_range = ((F.col("quantity") > 0) & (F.col("unit_price") >= 0) & (F.col("total_amount") >= 0))
+    in_range = (F.col("quantity") > 0) & ~F.col("_below_zero")
     reason = (F.when(F.col("order_date").isNull(), F.lit("bad_date"))
               .when(F.col("_critical_null"), F.lit("null_critical"))
               .when(F.col("numeric_status") != "ok", F.col("numeric_status"))
               .when(~in_range, F.lit("out_of_range")))
     tagged = step4.withColumn("reason", reason).drop(
-        "_critical_null", *[f"_x_{c}" for c in spec.WHOLE_NUMBER_COLUMNS + spec.MONEY_COLUMNS],
+        "_critical_null", "_below_zero", *[f"_x_{c}" for c in spec.WHOLE_NUMBER_COLUMNS + spec.MONEY_COLUMNS],
         *[f"_t_{c}" for c in spec.WHOLE_NUMBER_COLUMNS])
     return computed_once(tagged)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give the CPU-heavy parsing at least one input partition per core.
-
-    A large feed arrives in many files and splits into many partitions, and
-    nothing changes.  A feed held in a few large row groups would otherwise
-    parse on a few cores, so it is spread round-robin first.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def computed_once(df: DataFrame) -> DataFrame:
     """Fix the frame's columns as computed values for the operators above.
 
@@ -197,6 +180,29 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     return clean(tag_lines(feed))
 
 
+class Stages:
+    """Tables that one run writes for its own use and deletes when it is done."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        from salesmart.session import new_work_dir
+
+        self.spark = spark
+        self.root = new_work_dir(spark, "stages")
+        self.count = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def delete(self) -> None:
+        """Delete what keep() wrote; frames that read it can no longer be used."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.root)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Write the frame once as Parquet under the checkpoint folder and read it back.
 

@@ -52,7 +52,9 @@ def _flag(series: DataFrame, period: str, value: str, kind: str, window: int, z_
     return scored.select(
         F.lit(kind).alias("kind"), F.col(period).alias("period"), v.alias("value"),
         "baseline_mean", "baseline_std", "z_score",
-        F.coalesce(F.abs(F.col("z_score")) > z_limit, F.lit(False)).alias("is_anomaly"))
+        F.coalesce(F.abs(F.col("z_score")) > z_limit,
+                   (F.col("history") >= 3) & (F.col("baseline_std") == 0) & (v != F.col("baseline_mean")),
+                   F.lit(False)).alias("is_anomaly"))
 
 
 def revenue_anomalies(table: DataFrame, tagged_feed: DataFrame, window: int = 12,
@@ -61,7 +63,7 @@ def revenue_anomalies(table: DataFrame, tagged_feed: DataFrame, window: int = 12
 
     A period is flagged when its value lies more than `z_limit` standard
     deviations from the mean of the `window` periods before it (at least
-    three needed).  Reject rate is the share of distinct feed lines a
+    three needed), or differs at all from periods that were all the same.  Reject rate is the share of distinct feed lines a
     row-local rule removed, per UTC arrival day.
     """
     monthly = table.groupBy(reports.month_of().alias("period")).agg(

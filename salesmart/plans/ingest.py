@@ -31,8 +31,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import threading
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -42,7 +40,7 @@ from pyspark.sql import functions as F
 
 from salesmart import spec
 from salesmart.operators import loading
-from salesmart.operators.cleaning import (CLEAN_COLUMNS, TAGGED_COLUMNS, keep_first, materialize,
+from salesmart.operators.cleaning import (CLEAN_COLUMNS, TAGGED_COLUMNS, Stages, keep_first, materialize,
                                          tag_lines)
 from salesmart.operators.quality import reject_counts
 from salesmart.operators.reports import table_stats
@@ -58,7 +56,7 @@ OUTCOME_COLUMNS = [
 
 LEDGER_SCHEMA = ("file_id bigint, received_at timestamp, outcome string, "
                  + ", ".join(f"{c} bigint" for c in OUTCOME_COLUMNS[3:])
-                 + ", run_started timestamp_ntz, run_id string")
+                 + ", run_started timestamp_ntz, run_id string, first_line bigint, last_line bigint")
 
 
 @dataclass
@@ -124,11 +122,11 @@ def create_ledger(spark: SparkSession, ledger_path: str) -> str:
 def read_ledger(spark: SparkSession, ledger_path: str, target=None) -> DataFrame | None:
     """Recorded file outcomes of finished runs, or None before the first run.
 
-    A run records its outcomes before it writes its rows.  With `target`,
-    a run that inserted rows counts only once its rows are committed; the
-    outcomes of a run stopped in between are ignored, so a restart redoes
-    those files and records their counts exactly.  The check runs once per
-    recorded run, on the Spark driver.
+    A run records its outcomes before it writes its rows, and its end after.
+    With `target`, only finished runs count, so a restart redoes the files
+    of a stopped run and each file keeps one outcome.  A stop between the
+    rows and the record of the end leaves a run that the target itself may
+    know as committed; only runs without such a record are looked up there.
     """
     try:
         recorded = (spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true")
@@ -139,10 +137,35 @@ def read_ledger(spark: SparkSession, ledger_path: str, target=None) -> DataFrame
         raise
     if target is None:
         return recorded
-    runs = recorded.groupBy("run_id").agg(F.sum("inserted").alias("_inserted")).collect()
-    finished = [r["run_id"] for r in runs
-                if r["run_id"] is not None and (not r["_inserted"] or target.committed(r["run_id"]))]
-    return recorded.where(F.col("run_id").isin(finished))
+    try:
+        ended = spark.read.schema("run_id string").parquet(ended_runs(ledger_path))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ended = spark.createDataFrame([], "run_id string")
+    open_runs = recorded.select("run_id").distinct().join(ended, "run_id", "left_anti").collect()
+    committed = [(r["run_id"],) for r in open_runs if r["run_id"] is not None and target.committed(r["run_id"])]
+    if committed:
+        ended = ended.union(spark.createDataFrame(committed, "run_id string"))
+    return recorded.join(ended, "run_id", "left_semi").select(*recorded.columns)
+
+
+def ended_runs(ledger_path: str) -> str:
+    """Where the runs are recorded whose rows are all written."""
+    return ledger_path.rstrip("/") + "_ended"
+
+
+def refuse_late_lines(feed: DataFrame, done: DataFrame) -> None:
+    """Raise if a file that was loaded before now has lines outside those it had then.
+
+    A file is loaded once and whole, so later lines of it would be lost.
+    """
+    late = (feed.groupBy("file_id").agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+            .join(done.select("file_id", "first_line", "last_line"), "file_id")
+            .where((F.col("_first") < F.col("first_line")) | (F.col("_last") > F.col("last_line"))).limit(5).collect())
+    if late:
+        raise ValueError("more lines arrived for files that are loaded already: "
+                         + ", ".join(str(r["file_id"]) for r in late))
 
 
 class ParquetTable:
@@ -179,33 +202,40 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
     if read_ledger(spark, ledger_path) is None:
         create_ledger(spark, ledger_path)
     done = read_ledger(spark, ledger_path, target) if resume else None
-    if done is not None:
+    if done is not None and not done.isEmpty():
+        refuse_late_lines(feed, done)
         feed = feed.join(done.select("file_id").distinct(), "file_id", "left_anti")
     table = target.read()
     after = loading.max_id(table)
 
-    tagged = materialize(tag_lines(feed), TAGGED_COLUMNS)
+    stages = Stages(spark)
+    tagged = stages.keep(tag_lines(feed).select(*TAGGED_COLUMNS))
     file_kept = file_kept_lines(tagged)
-    verdicts = materialize(file_verdicts(tagged, file_kept))
-    fresh = materialize(lines_to_insert(file_kept, verdicts, table))
+    verdicts = stages.keep(file_verdicts(tagged, file_kept))
+    fresh = stages.keep(lines_to_insert(file_kept, verdicts, table))
 
     inserted_per_file = fresh.groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"))
     outcomes = (verdicts.join(inserted_per_file, "file_id", "left")
                 .withColumn("inserted", F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint"))
                 .withColumn("skipped", F.when(F.col("outcome") == "loaded",
                                               F.col("kept") - F.col("inserted")).otherwise(F.lit(0)))
-                .select(*OUTCOME_COLUMNS))
+                .join(tagged.groupBy("file_id").agg(F.min("line_no").alias("first_line"),
+                                                    F.max("line_no").alias("last_line")), "file_id")
+                .select(*OUTCOME_COLUMNS, "first_line", "last_line"))
 
     run_id = _stamp(start)
+    record = os.path.join(ledger_path, f"run-{run_id}")
     # Outcomes first, rows second: the outcomes count only once the rows of
     # their run are committed (see read_ledger).
     outcomes.withColumn("run_started", F.lit(loading.load_time(start)).cast("timestamp_ntz")) \
         .withColumn("run_id", F.lit(run_id)) \
-        .write.mode("errorifexists").parquet(os.path.join(ledger_path, f"run-{run_id}"))
+        .write.mode("errorifexists").parquet(record)
     stamped = loading.with_surrogate_id(fresh, after, spec.FEED_ORDER) \
         .join(created_at_per_file(verdicts, start), "file_id", "inner")
     inserted = target.append(stamped, run_id)
-    return IngestResult(outcomes=outcomes, inserted=inserted,
+    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("append").parquet(ended_runs(ledger_path))
+    stages.delete()
+    return IngestResult(outcomes=spark.read.schema(LEDGER_SCHEMA).parquet(record).select(*OUTCOME_COLUMNS), inserted=inserted,
                         table_path=table_path, ledger_path=ledger_path)
 
 
@@ -288,45 +318,6 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
             .orderBy("sales_month"))
 
 
-def ingest_with_interruption(spark: SparkSession, feed: DataFrame, table_path: str,
-                             stop_after_seconds: float = 2.0, attempts: int = 5) -> IngestResult:
-    """Start the load, interrupt its Spark jobs part-way, then restart until done.
-
-    The interruption cancels whatever job is running at that moment,
-    checkpoints and table writes included.  An interrupted write leaves only
-    uncommitted output, which readers skip; the restart skips files whose
-    outcome was recorded and keys already stored, so the finished table is
-    the one an uninterrupted load gives.
-    """
-    tag = f"salesmart-ingest-{uuid.uuid4().hex[:8]}"
-    failure: list[BaseException] = []
-
-    def run() -> None:
-        spark.addTag(tag)
-        try:
-            ingest_feed(spark, feed, table_path)
-        except BaseException as err:
-            failure.append(err)
-        finally:
-            spark.removeTag(tag)
-
-    worker = threading.Thread(target=run, daemon=True)
-    worker.start()
-    time.sleep(stop_after_seconds)
-    spark.interruptTag(tag)
-    worker.join()
-    result = None
-    for _ in range(attempts):
-        try:
-            result = ingest_feed(spark, feed, table_path)
-            break
-        except Exception:
-            continue
-    if result is None:
-        raise RuntimeError("the load did not finish after restarts")
-    return result
-
-
 def load_csv_files(spark: SparkSession, files: DataFrame, table_path: str,
                    ledger_path: str | None = None) -> tuple[IngestResult, DataFrame]:
     """Read delivered CSV files, check their headers and load them, file by file.

@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from salesmart import spec
 from salesmart.operators.cleaning import computed_once
 
-WIDTH = 64
 _CORRUPT = "_raw_record"
 # A value no field holds, so that a quoted empty field stays distinguishable.
 _NO_NULL_TOKEN = "\u0000"
@@ -46,7 +45,18 @@ def _field_count(width: int) -> Column:
     return F.when(F.col(_CORRUPT).isNull(), F.lit(width)).otherwise(counted)
 
 
-def read_records(spark: SparkSession, files: DataFrame, width: int = WIDTH) -> DataFrame:
+def widest_header(spark: SparkSession, locations: list[str]) -> int:
+    """Fields of the widest first line, at least as many as the feed has columns."""
+    lines = spark.read.text(locations).select(
+        F.col("_metadata.file_path").alias("location"), "value", F.monotonically_increasing_id().alias("_mono")) \
+        .where(F.col("value") != "")
+    header = lines.groupBy("location").agg(F.min_by("value", "_mono").alias("header"))
+    unquoted = F.regexp_replace("header", _QUOTED, "")
+    fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+    return max(len(spec.FEED_COLUMNS), header.agg(F.max(fields)).first()[0] or 0)
+
+
+def read_records(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Every record of every file, header included, positionally.
 
     `files` holds file_id and location (the file's URI as Spark reports it).
@@ -59,6 +69,7 @@ def read_records(spark: SparkSession, files: DataFrame, width: int = WIDTH) -> D
     if not locations:
         return spark.createDataFrame(
             [], "file_id bigint, record_index bigint, fields array<string>, field_count int")
+    width = widest_header(spark, locations)
     raw = (spark.read.schema(_schema(width))
            .option("header", "false").option("multiLine", "true")
            .option("encoding", "ISO-8859-1").option("quote", '"').option("escape", '"')

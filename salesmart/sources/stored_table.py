@@ -35,6 +35,17 @@ def create_table(spark: SparkSession, path: str, rows: DataFrame | None = None)
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was created at this path."""
+    try:
+        spark.read.schema(spec.TABLE_SCHEMA).parquet(os.path.join(path, "base"))
+        return True
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def new_load_folder(path: str, run_id: str | None = None) -> str:
     """The folder inside the table for one load's rows, named by its run."""
     return os.path.join(path, f"load-{run_id or uuid.uuid4().hex}")

@@ -24,6 +24,16 @@ def read_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_feed")
 
 
+def read_feed_to_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed lines for work that parses them, on every core even if they lie in a few row groups.
+
+    Counting the partitions of a plain scan starts no job.
+    """
+    feed = read_order_feed(spark, tables_dir)
+    cores = spark.sparkContext.defaultParallelism
+    return feed if feed.rdd.getNumPartitions() >= cores else feed.repartition(cores)
+
+
 def read_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored fact table as earlier loads left it, in declared column order."""
     return read_table(spark, tables_dir, "order_lines").select(*spec.TABLE_COLUMNS)

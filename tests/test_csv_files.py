@@ -45,6 +45,18 @@ def _files(spark):
                                  "file_id bigint, location string")
 
 
+def test_columns_beyond_the_feeds_own_are_allowed_in_any_number(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    extra = [f"EXTRA{k}" for k in range(60)]
+    text = ",".join([*extra, *spec.FEED_COLUMNS]) + "\n" + "," * 60 + _line({"ORDERNUMBER": "77", "DEALSIZE": "Small"}) + "\n"
+    files = spark.createDataFrame([(1, _write(folder, "wide.csv", text))], "file_id bigint, location string")
+    records = csv_files.read_records(spark, files)
+    checks = csv_files.header_check(records, files)
+    assert checks.first().ok
+    row = csv_files.csv_scan(records, checks).first()
+    assert (row.ORDERNUMBER, row.DEALSIZE) == ("77", "Small")
+
+
 def test_header_check(spark):
     files = _files(spark)
     records = csv_files.read_records(spark, files)

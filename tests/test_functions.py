@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salesmart.functions.exact import exact_ratio
-from salesmart.functions.parsing import exact_number, parse_date, whole_number
+from salesmart.functions.parsing import exact_number, is_fraction, is_negative, parse_date, whole_number
 from salesmart.functions.text import _normal, null_if_marker
 
 
@@ -88,3 +88,13 @@ def test_normal_form_is_idempotent_and_folds_case_space_and_composition():
     assert _normal(decomposed) == _normal("café sol") == "café sol"
     for text in ["USA ", "  Ünited\tKingdom", "STRASSE", decomposed]:
         assert _normal(_normal(text)) == _normal(text)
+
+
+def test_fractions_and_signs_are_told_from_the_digits(spark):
+    fractions = {"1e-19": True, "-1e-19": True, "123456789012345678901.5": True, "1.5e1": False, "1.25e1": True,
+                 "100e-2": False, "10.0e-2": True, "0e-5": False, "0.000": False, "1e99": False, "x.5": False, "7": False}
+    negative = {"-1e-19", "-0.004"}
+    df = spark.createDataFrame([(t,) for t in [*fractions, "-0.004", "-0", "-0.0e3"]], "t string")
+    got = df.select("t", is_fraction(F.col("t")).alias("f"), is_negative(F.col("t")).alias("n")).collect()
+    assert {r.t: r.f for r in got if r.t in fractions} == fractions
+    assert {r.t for r in got if r.n} == negative

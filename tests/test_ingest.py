@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 
 from salesmart.plans import ingest
 from salesmart.session import new_work_dir
@@ -61,16 +62,6 @@ def test_replay_inserts_nothing_and_keeps_outcomes(spark):
     assert stored_table.read_stored(spark, path).count() == 4
 
 
-def test_interrupted_load_restarts_to_the_same_table(spark):
-    path = _table(spark, "test-resume")
-    ingest.ingest_with_interruption(spark, feed(spark, LINES), path, stop_after_seconds=1.0)
-    rows = stored_table.read_stored(spark, path).select("order_number", "order_line_number", "status")
-    assert sorted(map(tuple, rows.collect())) == [(1, 1, "Stored"), (100, 1, "First"),
-                                                  (100, 2, "Shipped"), (200, 1, "Third file")]
-    ids = [r.id for r in stored_table.read_stored(spark, path).collect()]
-    assert len(ids) == len(set(ids))
-
-
 def test_restated_months_lists_only_changed_months(spark):
     from salesmart.operators import reports
 
@@ -91,7 +82,7 @@ def test_outcomes_of_a_run_whose_rows_never_landed_are_ignored(spark):
     ingest.create_ledger(spark, ledger)
     # A run that recorded outcomes for file 1 and then stopped before its rows were committed.
     ghost = spark.createDataFrame(
-        [(1, at(1), "loaded", 5, 1, 0, 0, 0, 0, 1, 3, 0, 2, 1, None, "stopped-run")], ingest.LEDGER_SCHEMA)
+        [(1, at(1), "loaded", 5, 1, 0, 0, 0, 0, 1, 3, 0, 2, 1, None, "stopped-run", 1, 5)], ingest.LEDGER_SCHEMA)
     ghost.write.parquet(f"{ledger}/run-stopped-run")
     target = ingest.ParquetTable(spark, path)
     assert ingest.read_ledger(spark, ledger, target).count() == 0
@@ -100,3 +91,30 @@ def test_outcomes_of_a_run_whose_rows_never_landed_are_ignored(spark):
     assert stored_table.read_stored(spark, path).count() == 4
     recorded = ingest.ledger_outcomes(spark, ledger, target).collect()
     assert sorted(r.file_id for r in recorded) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("stop", ["before the rows", "after the rows"])
+def test_a_load_stopped_around_its_row_write_is_finished_by_the_next(spark, stop):
+    path = _table(spark, "test-stopped")
+
+    class Stopping(ingest.ParquetTable):
+        def append(self, rows, run_id=None):
+            if stop == "after the rows":
+                super().append(rows, run_id)
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.ingest_feed(spark, feed(spark, LINES), path, target=Stopping(spark, path))
+    ingest.ingest_feed(spark, feed(spark, LINES), path)
+    target = ingest.ParquetTable(spark, path)
+    recorded = ingest.ledger_outcomes(spark, ingest.default_ledger(path), target).collect()
+    assert {r.file_id: r.inserted for r in recorded} == {1: 2, 2: 0, 3: 1} and len(recorded) == 3
+    assert target.read().count() == 4
+
+
+def test_more_lines_of_a_loaded_file_are_refused(spark):
+    path = _table(spark, "test-late-lines")
+    ingest.ingest_feed(spark, feed(spark, LINES), path)
+    more = [(1, 6, at(1), {"ORDERNUMBER": "300"})]
+    with pytest.raises(ValueError, match="more lines arrived"):
+        ingest.ingest_feed(spark, feed(spark, more), path)

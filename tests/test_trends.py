@@ -59,3 +59,13 @@ def test_forecast_matches_a_least_squares_fit(spark):
     assert [r.sales_month for r in got] == [dt.date(2023, 9, 1), dt.date(2023, 10, 1)]
     for r in got:
         assert abs(r.forecast_revenue - (intercept + slope * r.step)) < 1e-6
+
+
+def test_a_spike_after_equal_months_is_an_alert(spark):
+    from salesmart.operators import trends
+
+    # Made-up months: eleven of the same revenue, then one far above.
+    months = spark.createDataFrame([(f"2023-{m:02d}", 100.0) for m in range(1, 12)] + [("2023-12", 90000.0)],
+                                   "period string, revenue double")
+    flagged = trends._flag(months, "period", "revenue", "monthly_revenue", 12, 3.0).where("is_anomaly").collect()
+    assert [r.period for r in flagged] == ["2023-12"]
