@@ -156,7 +156,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 16_
 
     found = rows.mapInArrow(extract, "id bigint, label int, features binary, values binary").toArrow() \
         .sort_by([("id", "ascending"), ("features", "ascending")])
-    examples = [(np.frombuffer(f, dtype=np.int32), np.frombuffer(v, dtype=np.float32).astype(np.float64))
+    examples = [(np.frombuffer(f, dtype=np.int32), np.frombuffer(v, dtype=np.float32))
                 for f, v in zip(found["features"].to_pylist(), found["values"].to_pylist())]
     return FactorisationMachine.fit(examples, found["label"].to_numpy().astype(np.float64))
 
