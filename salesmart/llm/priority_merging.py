@@ -22,31 +22,35 @@ def merge_symbols(symbols: list[int], merges: dict[int, tuple[int, int]]) -> lis
     the two new pairs.  Queue entries whose pair has changed meanwhile are skipped.
     """
     count = len(symbols)
+    if count < 2:
+        return symbols
     after = [*range(1, count), -1]
     before = list(range(-1, count - 1))
+    find = merges.get
     queue = []
     for k in range(count - 1):
         pair = symbols[k] << SHIFT | symbols[k + 1]
-        if pair in merges:
-            queue.append((merges[pair][0], k, pair))
+        if found := find(pair):
+            queue.append((found[0], k, pair, found[1]))
     heapify(queue)
     while queue:
-        _, k, pair = heappop(queue)
+        _, k, pair, merged = heappop(queue)
         gone = after[k]
         if symbols[k] < 0 or gone < 0 or symbols[k] << SHIFT | symbols[gone] != pair:
             continue
-        symbols[k] = merges[pair][1]
+        symbols[k] = merged
         symbols[gone] = -1
         after[k] = following = after[gone]
         if following >= 0:
             before[following] = k
-            pair = symbols[k] << SHIFT | symbols[following]
-            if pair in merges:
-                heappush(queue, (merges[pair][0], k, pair))
-        if before[k] >= 0:
-            pair = symbols[before[k]] << SHIFT | symbols[k]
-            if pair in merges:
-                heappush(queue, (merges[pair][0], before[k], pair))
+            pair = merged << SHIFT | symbols[following]
+            if found := find(pair):
+                heappush(queue, (found[0], k, pair, found[1]))
+        leading = before[k]
+        if leading >= 0:
+            pair = symbols[leading] << SHIFT | merged
+            if found := find(pair):
+                heappush(queue, (found[0], leading, pair, found[1]))
     return [s for s in symbols if s >= 0]
 
 
@@ -54,11 +58,23 @@ class PriorityEncoder(MemoisedEncoder):
     """Encodes texts with merge_symbols and decodes ids by stringing vocabulary strings together."""
 
     def __init__(self, words: Vocabulary):
-        super().__init__(words, self.merge_pieces)
+        super().__init__(words, self.merge_pieces, limit=800_000)
+        self.known: dict[bytes, list[int]] = {}
         self.numerals = [str(k) for k in range(len(words.strings))]
 
     def merge_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        merged = [merge_symbols(self.words.symbols(p), self.words.merges) for p in pieces]
+        # The same word comes with many marks behind it, so short pre-tokens are remembered as well.
+        known, symbols, merges = self.known, self.words.symbols, self.words.merges
+        if len(known) > self.limit:
+            known.clear()
+        merged = []
+        for piece in pieces:
+            ids = known.get(piece)
+            if ids is None:
+                ids = merge_symbols(symbols(piece), merges)
+                if len(piece) < 64:
+                    known[piece] = ids
+            merged.append(ids)
         return (np.fromiter(chain.from_iterable(merged), dtype=np.int64),
                 np.fromiter(map(len, merged), np.int64, len(merged)))
 
