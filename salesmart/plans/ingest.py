@@ -116,6 +116,7 @@ def create_ledger(spark: SparkSession, ledger_path: str) -> str:
     """Start an empty ledger, so the first run finds it."""
     spark.createDataFrame([], LEDGER_SCHEMA).write.mode("errorifexists") \
         .parquet(os.path.join(ledger_path, "created"))
+    spark.createDataFrame([], "run_id string").write.mode("append").parquet(ended_runs(ledger_path))
     return ledger_path
 
 
@@ -202,7 +203,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
     if read_ledger(spark, ledger_path) is None:
         create_ledger(spark, ledger_path)
     done = read_ledger(spark, ledger_path, target) if resume else None
-    if done is not None and not done.isEmpty():
+    if done is not None:
         refuse_late_lines(feed, done)
         feed = feed.join(done.select("file_id").distinct(), "file_id", "left_anti")
     table = target.read()
