@@ -7,9 +7,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Output rows gathered from small groups before they leave the task.
 OUTPUT_ROWS = 10_000
+#: Text whose records one bucket of packets holds on average; a task loads a bucket whole.
+BUCKET_BYTES = 16 << 20
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -76,6 +79,8 @@ def unpack(table: pa.Table, column: str, dtype: type | str) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), dtype=dtype)
 
 
-def bucket_count(df: DataFrame) -> int:
-    """Buckets to deal packets into: as many as the session's shuffles have partitions."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(docs: DataFrame, text_column: str = "text") -> int:
+    """Buckets to deal packets into: one for each BUCKET_BYTES of text, so a bucket stays small
+    however large the corpus, and at least as many as the session's shuffles have partitions."""
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))

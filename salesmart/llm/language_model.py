@@ -91,7 +91,7 @@ def sums_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     """Count all texts; a null text counts as empty and adds one end token."""
     shared = SharedFolder(docs.sparkSession, "language-model")
-    folder, buckets = f"{shared.mounted()}/counts", bucket_count(docs)
+    folder, buckets = f"{shared.mounted()}/counts", bucket_count(docs, text_column)
 
     def count(batches):
         waiting: list[tuple[np.ndarray, np.ndarray]] = []

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm import (
+    grouped,
     language_model,
     near_copies,
     packing,
@@ -236,6 +237,15 @@ def test_repeats_equal_a_plain_search(docs, texts):
     assert total > 1000
 
 
+def test_more_text_is_dealt_into_more_buckets(docs, texts, monkeypatch):
+    few = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assert grouped.bucket_count(docs) == grouped.bucket_count(docs.where("false")) == few
+    whole = by_id(repeated_passages.digests(repeated_passages.remove_repeats(docs)))
+    monkeypatch.setattr(grouped, "BUCKET_BYTES", 1000)
+    assert grouped.bucket_count(docs) == -(-sum(len((t or "").encode()) for t in texts.values()) // 1000) > few
+    assert by_id(repeated_passages.digests(repeated_passages.remove_repeats(docs))) == whole
+
+
 def test_index_finds_matches_inside_texts_only():
     found = RunLengthIndex([b"xabcdefghij", b"abcdefghijy", b"cdefghij"], 8).long_matches()
     assert np.flatnonzero(found).tolist() == [12, 13, 14, 24]
