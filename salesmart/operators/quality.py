@@ -159,15 +159,16 @@ VARIANT_COLUMNS = ["STATUS", "PRODUCTCODE", "PRODUCTLINE", "CUSTOMERNAME", "COUN
 def text_variants(feed: DataFrame, columns: Sequence[str] = VARIANT_COLUMNS) -> DataFrame:
     """Values of one column that share a normal form but are written differently.
 
-    Lines are counted per distinct raw value first, so the normal form (a
-    Python helper) runs once per distinct value, not once per line.
+    Landing copies go first, in one shuffle of the lines; the values are then
+    counted with partial sums in each task.  Lines are counted per distinct
+    raw value, so the normal form (a Python helper) runs once per distinct
+    value, not once per line.
     """
     pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    long = (feed.select(*LINE_ID, *[null_if_marker(F.col(c)).alias(c) for c in columns])
-            .select(*LINE_ID, F.expr(f"stack({len(columns)}, {pairs}) as (column_name, value)"))
+    lines = feed.select(*LINE_ID, *[null_if_marker(F.col(c)).alias(c) for c in columns]).distinct()
+    long = (lines.select(F.expr(f"stack({len(columns)}, {pairs}) as (column_name, value)"))
             .where(F.col("value").isNotNull()))
-    per_value = long.groupBy("column_name", "value").agg(
-        F.count_distinct(*LINE_ID).alias("lines"))
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("lines"))
     normal = per_value.withColumn("normal_form", normal_form(F.col("value")))
     grouped = normal.groupBy("column_name", "normal_form").agg(
         F.sort_array(F.collect_list("value")).alias("variants"),
