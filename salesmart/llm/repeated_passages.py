@@ -1,7 +1,9 @@
 """Removal of passages that already stand earlier in the corpus, byte for byte.
 
 Windows of `least` bytes are dealt out by their anchor, the smallest hash of 32 bytes inside them, so
-equal windows always meet.  Neighbouring windows mostly share an anchor and travel as one run.
+equal windows always meet.  Neighbouring windows mostly share an anchor and travel as one run.  A
+passage in a large share of all texts would bring their runs to one task; the windows of such crowded
+anchors are dealt out one by one, by their own hash, and repeats that a task sees itself go no further.
 """
 
 from __future__ import annotations
@@ -20,12 +22,17 @@ from salesmart.llm.word_hashes import BASE, INVERSE, PLAIN, join_hashes, mix, po
 ANCHOR = 32
 #: Bytes of text that one index holds, unless a single anchor has more.
 INDEX_BYTES = 1 << 20
+#: Runs of one anchor that may meet in a task, and the share of texts in which they are estimated.
+CROWD, SHARE = 20_000, 0.01
+#: Copies among the runs of one slice from which a task remembers where the earliest stands.
+COMMON = 32
 
 
-def anchored_runs(texts: pa.Array, least: int) -> dict[str, np.ndarray]:
+def anchored_runs(texts: pa.Array, least: int, crowded: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """Runs of windows with the same anchor: row, start, windows, lead, anchor and content.
 
     lead is how far the anchor lies behind the run's start; content is a hash of the run's bytes.
+    Each window of a crowded anchor is a run of its own, with its content in place of the anchor.
     """
     data, offsets = text_bytes(texts)
     names = ("row", "start", "windows", "lead", "anchor", "content")
@@ -50,10 +57,49 @@ def anchored_runs(texts: pa.Array, least: int) -> dict[str, np.ndarray]:
     first = np.flatnonzero(change & inside)
     ends = np.append(np.flatnonzero(change), len(anchor))
     last = np.minimum(ends[np.searchsorted(ends, first, side="right")], offsets[row[first] + 1] - least + 1)
-    content = (sums[last + least - 1] - sums[first]) * inverse[first]
+    alone = np.isin(hashes[anchor[first]], crowded) if crowded is not None and len(crowded) else np.zeros(len(first), dtype=bool)
+    if alone.any():
+        pieces = np.where(alone, last - first, 1)
+        step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        first, last, alone = np.repeat(first, pieces) + step, np.repeat(last, pieces), np.repeat(alone, pieces)
+        last = np.where(alone, first + 1, last)
     lead = anchor[first] - first
+    content = join_hashes(mix((sums[last + least - 1] - sums[first]) * inverse[first]),
+                          (last - first).astype(np.uint64), lead.astype(np.uint64))
     return {"row": row[first], "start": first - offsets[row[first]], "windows": last - first, "lead": lead,
-            "anchor": hashes[anchor[first]], "content": join_hashes(mix(content), (last - first).astype(np.uint64), lead.astype(np.uint64))}
+            "anchor": np.where(alone, content, hashes[anchor[first]]), "content": content}
+
+
+def crowded_anchors(docs: DataFrame, least: int) -> np.ndarray:
+    """Sorted anchors with more than about CROWD runs, at most one for each CROWD runs of the corpus.
+
+    The estimate decides only how runs are dealt out; the result is the same with any list.
+    """
+    def count(batches):
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                anchors, times = np.unique(anchored_runs(part.column("text"), least)["anchor"], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.astype("u8").view("i8")), pa.array(times)], names=["anchor", "n"])
+
+    found = docs.select("text").sample(SHARE, seed=1).mapInArrow(count, "anchor bigint, n bigint") \
+        .groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > CROWD * SHARE).select("anchor").toArrow()
+    return np.sort(found["anchor"].to_numpy().astype("i8").view("u8"))
+
+
+def settled(content: np.ndarray, places: tuple[np.ndarray, ...], seen: dict[int, tuple[int, ...]]) -> np.ndarray:
+    """Whether each run surely stands earlier: among these runs, or where seen has it.
+
+    places are aligned arrays that say which of two runs is earlier, the first array before the next.
+    """
+    order = np.lexsort((*places[::-1], content))
+    heads = np.flatnonzero(np.append(True, content[order][1:] != content[order][:-1]))
+    out = np.ones(len(content), dtype=bool)
+    out[order[heads]] = False
+    for at in order[heads[np.diff(np.append(heads, len(order))) >= COMMON]].tolist():
+        key, place = int(content[at]), tuple(int(p[at]) for p in places)
+        out[at] = seen.setdefault(key, place) < place
+        seen[key] = min(seen[key], place)
+    return out
 
 
 def repeated_spans(docs: DataFrame, least: int, shared: SharedFolder) -> DataFrame:
@@ -62,24 +108,31 @@ def repeated_spans(docs: DataFrame, least: int, shared: SharedFolder) -> DataFra
     (id, twin) must be unique and not null; it says which text stands earlier.  Spans may overlap.
     """
     buckets = bucket_count(docs)
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_anchors(docs, least))
 
     def deal(batches):
+        seen = {}
         for batch in batches:
             for part in text_slices(batch, "text"):
-                runs = anchored_runs(part.column("text"), least)
+                runs = anchored_runs(part.column("text"), least, crowded.value)
                 if len(runs["row"]):
-                    ids, twins = part.column("id").to_numpy(), part.column("twin").to_numpy()
-                    yield packets(runs["anchor"] % np.uint64(buckets), {
+                    ids, twins = (part.column(c).to_numpy()[runs["row"]] for c in ("id", "twin"))
+                    done = settled(runs["content"], (ids, twins, runs["start"]), seen)
+                    # A settled run meets no other, so it may go anywhere.
+                    spread = np.where(done, mix(ids.astype("u8")), runs["anchor"])
+                    yield packets(spread % np.uint64(buckets), {
                         "anchor": runs["anchor"].astype("u8"), "content": runs["content"].astype("u8"),
-                        "id": ids[runs["row"]], "twin": twins[runs["row"]], "start": runs["start"].astype("u4"),
-                        "windows": runs["windows"].astype("u1"), "lead": runs["lead"].astype("u1")})
+                        "id": ids, "twin": twins, "start": runs["start"].astype("u4"),
+                        "windows": runs["windows"].astype("u1"), "settled": done})
 
     def compare(table: pa.Table) -> pa.Table:
         """Runs that stand earlier as a whole, and runs that share only their anchor with others."""
-        kinds = {"anchor": "u8", "content": "u8", "id": "i8", "twin": "i8", "start": "u4", "windows": "u1", "lead": "u1"}
-        anchor = unpack(table, "anchor", "u8")
-        _, place, times = np.unique(anchor, return_inverse=True, return_counts=True)
-        several = np.flatnonzero(times[place] > 1)
+        kinds = {"anchor": "u8", "content": "u8", "id": "i8", "twin": "i8", "start": "u4", "windows": "u1"}
+        done = unpack(table, "settled", "?")
+        left = np.flatnonzero(~done)
+        _, place, times = np.unique(unpack(table, "anchor", "u8")[left], return_inverse=True, return_counts=True)
+        several = left[times[place] > 1]
+        earlier = {n: unpack(table, n, k)[done] for n, k in kinds.items()}
         run = {n: unpack(table, n, k)[several] for n, k in kinds.items()}
         order = np.lexsort((run["start"], run["twin"], run["id"], run["content"], run["anchor"]))
         run = {n: v[order] for n, v in run.items()}
@@ -88,11 +141,13 @@ def repeated_spans(docs: DataFrame, least: int, shared: SharedFolder) -> DataFra
         group = np.cumsum(new_anchor) - 1
         mixed = np.bincount(group, first)[group] > 1 if len(group) else first
         out = ~first | mixed
-        return pa.table({"id": run["id"][out], "twin": run["twin"][out], "start": run["start"][out].astype(np.int64),
-                         "windows": run["windows"][out].astype(np.int32), "open": first[out],
-                         "anchor": run["anchor"][out].view(np.int64)})
+        run = {n: np.concatenate((v[out], earlier[n])) for n, v in run.items()}
+        return pa.table({"id": run["id"], "twin": run["twin"], "start": run["start"].astype(np.int64),
+                         "windows": run["windows"].astype(np.int32),
+                         "open": np.append(first[out], np.zeros(len(earlier["id"]), dtype=bool)),
+                         "anchor": run["anchor"].view(np.int64)})
 
-    dealt = docs.mapInArrow(deal, "bucket bigint, anchor binary, content binary, id binary, twin binary, start binary, windows binary, lead binary")
+    dealt = docs.mapInArrow(deal, "bucket bigint, anchor binary, content binary, id binary, twin binary, start binary, windows binary, settled binary")
     runs = shared.keep(map_groups(dealt, ["bucket"], compare,
                                   "id bigint, twin bigint, start bigint, windows int, open boolean, anchor bigint"))
     asked = runs.where("open").groupBy("id", "twin").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("runs"))

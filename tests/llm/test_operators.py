@@ -246,6 +246,27 @@ def test_more_text_is_dealt_into_more_buckets(docs, texts, monkeypatch):
     assert by_id(repeated_passages.digests(repeated_passages.remove_repeats(docs))) == whole
 
 
+def test_crowded_passages_are_dealt_out_by_window(docs, monkeypatch):
+    whole = by_id(repeated_passages.digests(repeated_passages.remove_repeats(docs)))
+    for name, value in {"CROWD": 3, "SHARE": 1.0, "COMMON": 2}.items():
+        monkeypatch.setattr(repeated_passages, name, value)
+    assert len(repeated_passages.crowded_anchors(docs.select("text"), 100)) > 10
+    assert by_id(repeated_passages.digests(repeated_passages.remove_repeats(docs))) == whole
+
+
+def test_a_run_is_settled_only_by_an_earlier_one():
+    seen = {}
+    runs = [(7, 5), (7, 4), (7, 9), (8, 1)]
+    content, ids = (np.array(c) for c in zip(*runs * 40))
+    starts = np.arange(len(ids))
+    first = repeated_passages.settled(content, (ids, starts), seen)
+    assert np.flatnonzero(~first).tolist() == [1, 3]
+    again = repeated_passages.settled(content, (ids + 1, starts), seen)
+    assert again.all()
+    ahead = repeated_passages.settled(content, (ids - 1, starts), seen)
+    assert np.flatnonzero(~ahead).tolist() == [1, 3]
+
+
 def test_index_finds_matches_inside_texts_only():
     found = RunLengthIndex([b"xabcdefghij", b"abcdefghijy", b"cdefghij"], 8).long_matches()
     assert np.flatnonzero(found).tolist() == [12, 13, 14, 24]
