@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.rank_synchronous_merging import encoder
+from salesmart.llm.rank_synchronous_merging import RankSynchronousEncoder
 from salesmart.llm.shared_folder import SharedFolder
+from salesmart.llm.vocabulary import ENCODED_BYTES, broadcast_encoder
 from salesmart.llm.word_hashes import text_slices
 
 SALTS = 64
@@ -120,15 +121,14 @@ def cut_texts(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_co
     pieces and a first piece that may be shorter.  A null text counts as empty, so it is one piece
     that holds end_id alone.  Repeated and null ids keep a piece for each row.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = broadcast_encoder(docs.sparkSession, RankSynchronousEncoder, tokenizer)
     kind = docs.schema[id_column].dataType.simpleString()
     end = end_id.to_bytes(4, "little")
 
     def cut(batches):
-        coder = encoder(definition.value)
+        coder = shared.value.encoder
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", ENCODED_BYTES):
                 rows = []
                 for row, ids in enumerate(coder.encode(part.column("text").to_pylist())):
                     ids += end

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -11,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from salesmart.llm.vocabulary import SHIFT, MemoisedEncoder, Vocabulary, vocabulary
+from salesmart.llm.vocabulary import ENCODED_BYTES, SHIFT, MemoisedEncoder, Vocabulary, broadcast_encoder
 from salesmart.llm.word_hashes import text_slices
 
 
@@ -83,11 +82,6 @@ class PriorityEncoder(MemoisedEncoder):
         return b"".join(map(self.words.strings.__getitem__, ids)).decode(errors="replace")
 
 
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> PriorityEncoder:
-    return PriorityEncoder(vocabulary(definition))
-
-
 def encode_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every text and the text decoded from them: (id, ids array<int>, decoded).
 
@@ -116,14 +110,13 @@ def encoding_digests(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
 
 
 def _per_text(docs, tokenizer, id_column, text_column, schema, results, types) -> DataFrame:
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = broadcast_encoder(docs.sparkSession, PriorityEncoder, tokenizer)
     kind = docs.schema[id_column].dataType.simpleString()
 
     def encode(batches):
-        coder = encoder(definition.value)
+        coder = shared.value.encoder
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", ENCODED_BYTES):
                 found = [results(coder, np.frombuffer(ids, dtype="<u4").tolist())
                          for ids in coder.encode(part.column("text").to_pylist())]
                 columns = [pa.array(x, t) for x, t in zip(zip(*found), types)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from salesmart.llm.word_hashes import IS_WORD, hash_words, text_bytes, text_slices
+from salesmart.llm.word_hashes import IS_WORD, hash_words, text_bytes, text_slices, with_text
 
 WORD_BITS = 16
 FACTORS = 8
@@ -167,11 +167,12 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, text_column: str
     A null text is scored as an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_column).alias("text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text = docs.columns.index(text_column)
 
     def score(batches):
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(with_text(batch, text), "text"):
                 values = shared.value.scores(*text_features(part.column("text")))
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(values)], names=["row", "score"])
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from salesmart.llm.vocabulary import SHIFT, MemoisedEncoder, Vocabulary, vocabulary
+from salesmart.llm.vocabulary import ENCODED_BYTES, SHIFT, MemoisedEncoder, Vocabulary, broadcast_encoder
 from salesmart.llm.word_hashes import text_slices
 
 #: Pre-tokens merged at once: few enough for their arrays to stay in the processor's cache.
@@ -143,11 +142,6 @@ class RankSynchronousEncoder(MemoisedEncoder):
         return np.concatenate(ids), np.concatenate(counts)
 
 
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> RankSynchronousEncoder:
-    return RankSynchronousEncoder(vocabulary(definition))
-
-
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Size of every text: (id, n_bytes, n_tokens, over_limit), over_limit meaning more than limit tokens.
@@ -155,14 +149,13 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int, id_column: str = "
     tokenizer is the path of a tokenizer definition.  One row comes back for each input row, repeated
     and null ids included; a null text counts as empty.  Other columns are left out.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = broadcast_encoder(docs.sparkSession, RankSynchronousEncoder, tokenizer)
     kind = docs.schema[id_column].dataType.simpleString()
 
     def count(batches):
-        coder = encoder(definition.value)
+        coder = shared.value.encoder
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", ENCODED_BYTES):
                 texts = part.column("text")
                 tokens = np.array([len(ids) // 4 for ids in coder.encode(texts.to_pylist())], dtype=np.int64)
                 size = pc.binary_length(texts.cast(pa.large_binary())).fill_null(0).cast(pa.int64())

@@ -17,7 +17,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from salesmart.llm.grouped import bucket_count, map_groups, packets, unpack
 from salesmart.llm.run_length_index import RunLengthIndex
 from salesmart.llm.shared_folder import SharedFolder
-from salesmart.llm.word_hashes import BASE, INVERSE, PLAIN, join_hashes, mix, powers, text_bytes, text_slices
+from salesmart.llm.word_hashes import BASE, INVERSE, PLAIN, join_hashes, mix, powers, text_bytes, text_slices, with_text
 
 ANCHOR = 32
 #: Bytes of text that one index holds, unless a single anchor has more.
@@ -222,6 +222,7 @@ def remove_repeats(docs: DataFrame, least: int = 100, id_column: str = "doc_id",
     shared = SharedFolder(docs.sparkSession, "repeated-passages")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    text = docs.columns.index(text_column)
     own = rows.select("id", "text").where("id is not null")
     twin = F.lit(0).cast("long")
     if not own.groupBy("id").count().where("count > 1").isEmpty():
@@ -232,13 +233,13 @@ def remove_repeats(docs: DataFrame, least: int = 100, id_column: str = "doc_id",
 
     def remove(batches):
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                results = [without(t.encode(), s) for t, s in zip(part.column("text").to_pylist(), part.column("spans").to_pylist())]
+            for part in text_slices(with_text(batch, text), "text"):
+                results = [without((t or "").encode(), s) for t, s in zip(part.column("text").to_pylist(), part.column("spans").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), *[pa.array(c, t) for c, t in zip(zip(*results), [*[pa.int64()] * 3, pa.binary()])]],
                     names=names)
 
-    return rows.withColumn("twin", twin).join(spans, ["id", "twin"], "left").select("row", "text", "spans") \
+    return rows.withColumn("twin", twin).join(spans, ["id", "twin"], "left").select("row", "spans") \
         .mapInArrow(remove, StructType([rows.schema["row"], *[StructField(n, LongType()) for n in names[1:4]],
                                         StructField("kept", BinaryType())]))
 

@@ -10,10 +10,12 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import regex
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 KEEPS_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 DROPS_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
@@ -21,6 +23,9 @@ DROPS_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N
 #: White space on both sides of a space forms one pre-token with it.
 SPACES_AROUND = re.compile(r"\s \s")
 
+#: Text that is encoded at once.
+ENCODED_BYTES = 2 << 20
+
 #: Pairs of symbols are looked up as left << SHIFT | right.
 SHIFT = 20
 
@@ -100,11 +105,6 @@ class Vocabulary:
         return words
 
 
-@lru_cache(maxsize=4)
-def vocabulary(definition: str) -> Vocabulary:
-    return Vocabulary(definition)
-
-
 class MemoisedEncoder:
     """Encodes texts unit by unit, remembering the ids of each unit up to a fixed number of units.
 
@@ -169,3 +169,28 @@ class MemoisedEncoder:
             for k in missing:
                 ids[k] = found[units[k]]
         return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+
+class WorkerEncoder:
+    """A tokenizer definition that each worker turns into an encoder when it first needs one.
+
+    The encoder belongs to the broadcast value, so the worker drops it, and all that it remembers,
+    once it runs tasks of other work.
+    """
+
+    def __init__(self, kind: Callable[[Vocabulary], MemoisedEncoder], definition: str):
+        self.kind = kind
+        self.definition = definition
+
+    def __reduce__(self):
+        return WorkerEncoder, (self.kind, self.definition)
+
+    @cached_property
+    def encoder(self) -> MemoisedEncoder:
+        return self.kind(Vocabulary(self.definition))
+
+
+def broadcast_encoder(spark: SparkSession, kind: Callable[[Vocabulary], MemoisedEncoder], path: str) -> Broadcast:
+    """The tokenizer definition at path, for tasks to encode with."""
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(WorkerEncoder(kind, file.read()))

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.rank_synchronous_merging import encoder
+from salesmart.llm.rank_synchronous_merging import RankSynchronousEncoder
 from salesmart.llm.shared_folder import SharedFolder, write_whole
+from salesmart.llm.vocabulary import ENCODED_BYTES, broadcast_encoder
 from salesmart.llm.word_hashes import text_slices
 
 MAGIC = b"WMX1"
@@ -148,15 +149,14 @@ def write_texts(docs: DataFrame, tokenizer: str, end_id: int, folder: str, id_co
     and holds end_id alone.  Rows without an id cannot be placed in the order and are left out;
     rows with the same id follow each other in order of their texts.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = broadcast_encoder(docs.sparkSession, RankSynchronousEncoder, tokenizer)
     end = end_id.to_bytes(4, "little")
 
     def shards(batches) -> Iterator[tuple[list[int], list[bytes]]]:
-        coder = encoder(definition.value)
+        coder = shared.value.encoder
         names, texts, size = [], [], 0
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", ENCODED_BYTES):
                 for name, ids in zip(part.column("id").to_pylist(), coder.encode(part.column("text").to_pylist())):
                     names.append(name)
                     texts.append(ids + end)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -60,6 +60,11 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         start = stop
 
 
+def with_text(batch: pa.RecordBatch, field: int) -> pa.RecordBatch:
+    """The batch and, as `text`, that field of its column `row`; texts need not travel twice."""
+    return batch.append_column("text", batch.column("row").field(field))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and the offset where each text starts (one more at the end).
 
