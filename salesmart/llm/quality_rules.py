@@ -26,10 +26,15 @@ def words_of(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[\\x20\\x09-\\x0D]+"))
 
 
+def lines_of(text: Column) -> Column:
+    """Lines with a word."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"),
+                    lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
+
+
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line of the text."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"),
-                     lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
+    lines = lines_of(text)
     return F.size(lines) - F.size(F.array_distinct(lines))
 
 
@@ -92,9 +97,15 @@ def likelihood_ratios(docs: DataFrame, trusted: Column, text_column: str = "text
 
 
 def looks_clean(text: Column) -> Column:
-    """A strict sign of ordinary prose: enough words, varied ones, no symbols, no line twice."""
+    """A sign of ordinary prose: enough words, varied ones, few symbols, most lines new.
+
+    All but the number of words are shares.  A single symbol or repeated line must not shut a text
+    out: its copies would count in the whole corpus alone, and make its own words look untrusted.
+    """
     words = words_of(text)
-    return ((F.size(words) >= 50) & ~text.rlike(SYMBOLS) & (repeated_lines(text) == 0)
+    return ((F.size(words) >= 50)
+            & (~text.rlike(SYMBOLS) | (100 * F.regexp_count(text, F.lit(SYMBOLS)) <= F.size(words)))
+            & (2 * repeated_lines(text) <= F.size(lines_of(text)))
             & (4 * F.size(F.array_distinct(words)) > F.size(words)))
 
 

@@ -179,6 +179,16 @@ def test_rules_count_like_a_plain_scan(docs, texts):
         assert not (r.base_failed and r.kept)
 
 
+@pytest.mark.parametrize("odd_part", [" R&D", "\nsame line\nsame line"], ids=["a symbol", "a repeated line"])
+def test_a_clean_text_is_kept_however_many_copies_it_has(spark, odd_part):
+    pick = random.Random(4)
+    words = ["".join(pick.choices("abdefgilmnorst", k=6)) for _ in range(400)]
+    others = [" ".join(pick.sample(words[:300], 120)) for _ in range(50)]
+    copied = " ".join(pick.sample(words[300:], 100)) + odd_part
+    rows = spark.createDataFrame(list(enumerate([*others, *[copied] * 200])), "doc_id long, text string")
+    assert quality_rules.apply_rules(rows).where("kept").count() == 250
+
+
 def test_rules_run_without_python(docs):
     plan = quality_rules.apply_rules(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
