@@ -52,11 +52,13 @@ OUTCOME_COLUMNS = [
     "fractional_integer", "bad_number", "out_of_range", "duplicate", "kept",
     "violations", "inserted", "skipped",
 ]
+LINE_MARKS = ["first_line", "last_line", "line_numbers", "line_hash"]
 
 
 LEDGER_SCHEMA = ("file_id bigint, received_at timestamp, outcome string, "
                  + ", ".join(f"{c} bigint" for c in OUTCOME_COLUMNS[3:])
-                 + ", run_started timestamp_ntz, run_id string, first_line bigint, last_line bigint")
+                 + ", run_started timestamp_ntz, run_id string, first_line bigint, last_line bigint, "
+                 "line_numbers bigint, line_hash bigint")
 
 
 @dataclass
@@ -156,16 +158,29 @@ def ended_runs(ledger_path: str) -> str:
     return ledger_path.rstrip("/") + "_ended"
 
 
+def line_marks(lines: DataFrame) -> DataFrame:
+    """Per file, which line numbers it has: the first, the last, how many, and a hash of them all."""
+    number = F.col("line_no").cast("bigint")
+    return (lines.select("file_id", number.alias("line_no")).distinct().groupBy("file_id")
+            .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"),
+                 F.count(F.lit(1)).alias("line_numbers"), F.bit_xor(F.xxhash64("line_no")).alias("line_hash")))
+
+
 def refuse_late_lines(feed: DataFrame, done: DataFrame) -> None:
-    """Raise if a file that was loaded before now has lines outside those it had then.
+    """Raise if a file that was loaded before now comes with other lines than it had then.
 
-    A file is loaded once and whole, so later lines of it would be lost.
+    A file is loaded once and whole, so later lines of it would be lost, also those whose numbers
+    lie between the loaded ones.  Outcomes recorded without a count and hash of the line numbers
+    are held to the first and last number alone.
     """
-    late = (feed.groupBy("file_id").agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
-            .join(done.select("file_id", "first_line", "last_line"), "file_id")
-            .where((F.col("_first") < F.col("first_line")) | (F.col("_last") > F.col("last_line"))).limit(5).collect())
+    before = done.select("file_id", *[F.col(c).alias(f"_{c}") for c in LINE_MARKS])
+    again = feed.join(before.select("file_id").distinct(), "file_id", "left_semi")
+    late = (line_marks(again).join(before, "file_id")
+            .where((F.col("first_line") < F.col("_first_line")) | (F.col("last_line") > F.col("_last_line"))
+                   | (F.col("line_numbers") != F.col("_line_numbers")) | (F.col("line_hash") != F.col("_line_hash")))
+            .limit(5).collect())
     if late:
-        raise ValueError("more lines arrived for files that are loaded already: "
+        raise ValueError("more lines arrived for files that are loaded already, or only a part of their lines: "
                          + ", ".join(str(r["file_id"]) for r in late))
 
 
@@ -220,9 +235,8 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
                 .withColumn("inserted", F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint"))
                 .withColumn("skipped", F.when(F.col("outcome") == "loaded",
                                               F.col("kept") - F.col("inserted")).otherwise(F.lit(0)))
-                .join(tagged.groupBy("file_id").agg(F.min("line_no").alias("first_line"),
-                                                    F.max("line_no").alias("last_line")), "file_id")
-                .select(*OUTCOME_COLUMNS, "first_line", "last_line"))
+                .join(line_marks(tagged), "file_id")
+                .select(*OUTCOME_COLUMNS, *LINE_MARKS))
 
     run_id = _stamp(start)
     record = os.path.join(ledger_path, f"run-{run_id}")

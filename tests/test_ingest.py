@@ -82,7 +82,7 @@ def test_outcomes_of_a_run_whose_rows_never_landed_are_ignored(spark):
     ingest.create_ledger(spark, ledger)
     # A run that recorded outcomes for file 1 and then stopped before its rows were committed.
     ghost = spark.createDataFrame(
-        [(1, at(1), "loaded", 5, 1, 0, 0, 0, 0, 1, 3, 0, 2, 1, None, "stopped-run", 1, 5)], ingest.LEDGER_SCHEMA)
+        [(1, at(1), "loaded", 5, 1, 0, 0, 0, 0, 1, 3, 0, 2, 1, None, "stopped-run", 1, 5, 5, 0)], ingest.LEDGER_SCHEMA)
     ghost.write.parquet(f"{ledger}/run-stopped-run")
     target = ingest.ParquetTable(spark, path)
     assert ingest.read_ledger(spark, ledger, target).count() == 0
@@ -118,3 +118,13 @@ def test_more_lines_of_a_loaded_file_are_refused(spark):
     more = [(1, 6, at(1), {"ORDERNUMBER": "300"})]
     with pytest.raises(ValueError, match="more lines arrived"):
         ingest.ingest_feed(spark, feed(spark, more), path)
+
+
+def test_parts_of_a_file_with_interleaved_lines_are_refused(spark):
+    path = _table(spark, "test-interleaved-lines")
+    lines = feed(spark, LINES).where("file_id = 1")
+    ingest.ingest_feed(spark, lines.where("line_no in (1, 3, 5)"), path)
+    ingest.ingest_feed(spark, lines.where("line_no in (1, 3, 5)"), path)
+    for part in ("line_no in (2, 4)", "line_no in (1, 2, 5)"):
+        with pytest.raises(ValueError, match="more lines arrived"):
+            ingest.ingest_feed(spark, lines.where(part), path)
