@@ -108,6 +108,8 @@ def repeated_spans(docs: DataFrame, least: int, shared: SharedFolder) -> DataFra
     (id, twin) must be unique and not null; it says which text stands earlier.  Spans may overlap.
     """
     buckets = bucket_count(docs)
+    # A run holds at most as many windows as can share an anchor.
+    count = np.min_scalar_type(least - ANCHOR + 1).str
     crowded = docs.sparkSession.sparkContext.broadcast(crowded_anchors(docs, least))
 
     def deal(batches):
@@ -123,11 +125,11 @@ def repeated_spans(docs: DataFrame, least: int, shared: SharedFolder) -> DataFra
                     yield packets(spread % np.uint64(buckets), {
                         "anchor": runs["anchor"].astype("u8"), "content": runs["content"].astype("u8"),
                         "id": ids, "twin": twins, "start": runs["start"].astype("u4"),
-                        "windows": runs["windows"].astype("u1"), "settled": done})
+                        "windows": runs["windows"].astype(count), "settled": done})
 
     def compare(table: pa.Table) -> pa.Table:
         """Runs that stand earlier as a whole, and runs that share only their anchor with others."""
-        kinds = {"anchor": "u8", "content": "u8", "id": "i8", "twin": "i8", "start": "u4", "windows": "u1"}
+        kinds = {"anchor": "u8", "content": "u8", "id": "i8", "twin": "i8", "start": "u4", "windows": count}
         done = unpack(table, "settled", "?")
         left = np.flatnonzero(~done)
         _, place, times = np.unique(unpack(table, "anchor", "u8")[left], return_inverse=True, return_counts=True)

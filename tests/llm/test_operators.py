@@ -247,6 +247,15 @@ def test_repeats_equal_a_plain_search(docs, texts):
     assert total > 1000
 
 
+def test_long_passages_are_removed_whole(spark):
+    pick = random.Random(6)
+    passage, *others = ["".join(pick.choices("abcdefghij ", k=3000)) for _ in range(4)]
+    rows = [f"{k}{other}<{passage}>{k}" for k, other in enumerate(others)]
+    found = by_id(repeated_passages.remove_repeats(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), 1000)
+                  .select("row.doc_id", "n_removed", "n_spans"))
+    assert [found[k][1:] for k in range(3)] == [(0, 0), (3002, 1), (3002, 1)]
+
+
 def test_more_text_is_dealt_into_more_buckets(docs, texts, monkeypatch):
     few = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     assert grouped.bucket_count(docs) == grouped.bucket_count(docs.where("false")) == few
