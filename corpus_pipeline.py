@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import near_copies, packing, quality_model, quality_rules, repeated_passages
 from salesmart.llm.queries import table, tokenizer
 from salesmart.llm.shared_folder import SharedFolder
+from salesmart.operators.loading import ordinal
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -29,9 +30,17 @@ def passing_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-copies, the one with the smallest id."""
-    copies = near_copies.near_copy_groups(docs, percent=80, size=5).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-copies, the one with the smallest id.
+
+    If ids repeat, each row is judged by its own text, under its place in the order of ids.
+    """
+    rows, key = docs, "doc_id"
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        key = "_place"
+        rows = ordinal(docs.withColumn("_text_hash", F.xxhash64("text")), ["doc_id", "_text_hash"], key) \
+            .withColumn(key, F.when(F.col("doc_id").isNotNull(), F.col(key)))
+    copies = near_copies.near_copy_groups(rows, percent=80, size=5, id_column=key).where("not kept").select(key).distinct()
+    return rows.join(copies, key, "left_anti").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

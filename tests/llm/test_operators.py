@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesmart.llm import (
     grouped,
     language_model,
@@ -124,6 +125,14 @@ def test_near_copies_equal_all_pairs(docs, texts):
         {k: (len(sets[k]), wanted[k], wanted[k] == k) for k in sets}
 
 
+def test_near_copies_go_by_row_when_ids_repeat(spark):
+    pick = random.Random(7)
+    a, b, c = (" ".join("".join(pick.choices("abdefgil", k=6)) for _ in range(60)) for _ in range(3))
+    rows = spark.createDataFrame([(1, a), (2, f"{a} more"), (2, b), (3, c), (3, c), (None, a)], "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, rows, "").collect()]
+    assert Counter(left) == Counter([(1, a), (2, b), (3, c), (None, a)])
+
+
 def test_large_clusters_are_compared_across_blocks(docs, monkeypatch):
     whole = by_id(near_copies.near_copy_groups(docs, percent=85, size=3))
     monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 300)
