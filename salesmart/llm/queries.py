@@ -14,12 +14,14 @@ from salesmart.llm import (
     language_model,
     near_copies,
     packing,
+    personal_data,
     priority_merging,
     quality_model,
     quality_rules,
     rank_synchronous_merging,
     repeated_passages,
     similar_vectors,
+    source_divergence,
     wavelet_files,
 )
 
@@ -87,3 +89,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.fit_quality_model(docs, table(spark, folder, "labels").where(~held_out))
     return quality_model.score_quality(docs.select("doc_id", "text"), model).select("row.doc_id", "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of what is proven, and all spans."""
+    return personal_data.summary(personal_data.find_personal_data(table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How every source departs from the other sources of its language, and by which terms."""
+    return source_divergence.audit_sources(table(spark, folder, "documents"))
