@@ -10,14 +10,14 @@ load time.  Stored rows are never rewritten.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart import spec
 from salesmart.functions.text import rtrim_spaces
-from salesmart.operators.cleaning import materialize
+from salesmart.operators.cleaning import Stages, materialize
 from salesmart.sources.stored_table import new_load_folder, read_stored
 
 
@@ -157,18 +157,20 @@ def max_id(table: DataFrame) -> int:
     return int(value or 0)
 
 
-def ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal") -> DataFrame:
+def ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal",
+            keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Dense ordinal 1..n in `order`, computed without moving all rows to one task.
 
     The frame is sorted (range-partitioned), checkpointed so both passes see
     the same partitions, counted per partition, and each row gets its
     partition's offset plus its position.  The offset table has one row per
-    partition, a bound that does not grow with the data.
+    partition, a bound that does not grow with the data.  `keep` writes the
+    sorted frame and reads it back.
     """
     ordered = (df.orderBy(*[F.col(c).asc_nulls_last() for c in order])
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id()))
-    ordered = materialize(ordered)
+    ordered = keep(ordered)
     per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -202,14 +204,18 @@ def idempotent_append(spark: SparkSession, batch: DataFrame, path: str,
     """
     existing = read_stored(spark, path)
     after = max_id(existing)
-    # One evaluation of the batch: the count and the write see the same rows.
-    batch = materialize(batch)
-    if gate:
-        assert_batch_passes(constraint_violations(batch, keys))
-    batch_rows = batch.count()
-    fresh = new_rows(batch, existing, keys)
-    rows = with_created_at(with_surrogate_id(fresh, after, order), at)
-    inserted = append_rows(rows, path)
+    stages = Stages(spark)
+    try:
+        # One evaluation of the batch: the count and the write see the same rows.
+        batch = stages.keep(batch)
+        if gate:
+            assert_batch_passes(constraint_violations(batch, keys))
+        batch_rows = batch.count()
+        fresh = new_rows(batch, existing, keys)
+        rows = with_created_at(with_surrogate_id(fresh, after, order), at)
+        inserted = append_rows(rows, path)
+    finally:
+        stages.delete()
     table_rows = read_stored(spark, path).count()
     return {"batch_rows": batch_rows, "inserted": inserted,
             "skipped": batch_rows - inserted, "table_rows": table_rows}

@@ -40,11 +40,12 @@ from pyspark.sql import functions as F
 
 from salesmart import spec
 from salesmart.operators import loading
-from salesmart.operators.cleaning import (CLEAN_COLUMNS, TAGGED_COLUMNS, Stages, keep_first, materialize,
-                                         tag_lines)
+from salesmart.operators.cleaning import CLEAN_COLUMNS, TAGGED_COLUMNS, Stages, keep_first, tag_lines
 from salesmart.operators.quality import reject_counts
 from salesmart.operators.reports import table_stats
+from salesmart.sources import csv_files
 from salesmart.sources.stored_table import load_committed, read_stored
+from salesmart.sources.table_versions import TableVersions
 
 FILE_ORDER = ["received_at", "file_id"]
 OUTCOME_COLUMNS = [
@@ -96,14 +97,14 @@ def lines_to_insert(file_kept: DataFrame, verdicts: DataFrame, table: DataFrame)
     return loading.narrow(loading.new_rows(first, table))
 
 
-def created_at_per_file(verdicts: DataFrame, start: dt.datetime) -> DataFrame:
+def created_at_per_file(verdicts: DataFrame, start: dt.datetime, stages: Stages) -> DataFrame:
     """One load time per loaded file, later for later files.
 
     The run's start time plus the file's ordinal in feed order, in
     microseconds; the ordinal is computed without a single-task window.
     """
     loaded = verdicts.where(F.col("outcome") == "loaded").select("file_id", "received_at")
-    ranked = loading.ordinal(loaded, FILE_ORDER, "_file_ordinal")
+    ranked = loading.ordinal(loaded, FILE_ORDER, "_file_ordinal", keep=stages.keep)
     at = F.lit(loading.load_time(start)).cast("timestamp_ntz")
     return ranked.select("file_id",
                          F.timestamp_add("MICROSECOND", F.col("_file_ordinal"), at).alias("created_at"))
@@ -221,10 +222,18 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
     if done is not None:
         refuse_late_lines(feed, done)
         feed = feed.join(done.select("file_id").distinct(), "file_id", "left_anti")
+    stages = Stages(spark)
+    try:
+        return _load(spark, feed, target, stages, table_path, ledger_path, start)
+    finally:
+        stages.delete()
+
+
+def _load(spark: SparkSession, feed: DataFrame, target, stages: Stages, table_path: str, ledger_path: str,
+          start: dt.datetime) -> IngestResult:
+    """One run over files that are all still to load."""
     table = target.read()
     after = loading.max_id(table)
-
-    stages = Stages(spark)
     tagged = stages.keep(tag_lines(feed).select(*TAGGED_COLUMNS))
     file_kept = file_kept_lines(tagged)
     verdicts = stages.keep(file_verdicts(tagged, file_kept))
@@ -246,14 +255,50 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,
         .withColumn("run_id", F.lit(run_id)) \
         .write.mode("errorifexists").parquet(record)
     stamped = loading.with_surrogate_id(fresh, after, spec.FEED_ORDER) \
-        .join(created_at_per_file(verdicts, start), "file_id", "inner")
+        .join(created_at_per_file(verdicts, start, stages), "file_id", "inner")
     inserted = target.append(stamped, run_id)
     spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("append").parquet(ended_runs(ledger_path))
-    stages.delete()
     return IngestResult(outcomes=spark.read.schema(LEDGER_SCHEMA).parquet(record).select(*OUTCOME_COLUMNS), inserted=inserted,
                         table_path=table_path, ledger_path=ledger_path)
 
 
+def in_feed_order(feed: DataFrame, first: tuple, end: tuple | None) -> DataFrame:
+    """Lines of the files from `first` up to, but without, `end`, each given as (received_at, file_id).
+
+    The bounds on received_at are stated on their own too, so that a scan can skip what lies outside.
+    """
+    place = F.struct(*FILE_ORDER)
+    bounds = [F.struct(F.lit(at).alias("received_at"), F.lit(file_id).cast("bigint").alias("file_id"))
+              for at, file_id in filter(None, (first, end))]
+    part = feed.where((F.col("received_at") >= F.lit(first[0])) & (place >= bounds[0]))
+    return part if end is None else part.where((F.col("received_at") <= F.lit(end[0])) & (place < bounds[1]))
+
+
+def ingest_in_groups(spark: SparkSession, feed: DataFrame, table_path: str, files_per_group: int,
+                     ledger_path: str | None = None, target=None) -> int:
+    """Load the feed in groups of files, each written and recorded before the next; returns rows inserted.
+
+    The finished table is the one that a single load gives, since groups follow feed order.  After a stop
+    only the group under way is done again: files of finished groups are in the ledger and form no
+    group any more.  A run costs a fixed number of jobs, so groups should hold minutes of work.
+    """
+    ledger_path = ledger_path or default_ledger(table_path)
+    target = target or ParquetTable(spark, table_path)
+    files = feed.select("received_at", F.col("file_id").cast("bigint").alias("file_id")).distinct()
+    done = read_ledger(spark, ledger_path, target)
+    if done is not None:
+        refuse_late_lines(feed, done)
+        files = files.join(done.select("file_id").distinct(), "file_id", "left_anti")
+    stages = Stages(spark)
+    try:
+        first = loading.ordinal(files, FILE_ORDER, keep=stages.keep).where((F.col("ordinal") - 1) % files_per_group == 0)
+        starts = [tuple(r) for r in first.orderBy(*FILE_ORDER).select(*FILE_ORDER).collect()]
+    finally:
+        stages.delete()
+    return sum(ingest_feed(spark, in_feed_order(feed, a, b), table_path, ledger_path, target=target).inserted
+               for a, b in zip(starts, [*starts[1:], None]))
+
+
 def _stamp(start: dt.datetime) -> str:
     return f"{loading.load_time(start):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
@@ -333,21 +378,49 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
             .orderBy("sales_month"))
 
 
+def csv_feed(spark: SparkSession, files: DataFrame, stages: Stages) -> tuple[DataFrame, DataFrame]:
+    """Delivered CSV files as feed lines, and the header check of every file.
+
+    `files` lists file_id, location (URI) and modified_at of each file.  Files whose header lacks a
+    required name or that hold an over-long record are left out whole.
+    """
+    records = stages.keep(csv_files.read_records(spark, files, stages.keep))
+    checks = csv_files.header_check(records, files)
+    feed = (csv_files.csv_scan(records, checks)
+            .join(files.select("file_id", F.col("modified_at").alias("received_at")), "file_id")
+            .withColumnRenamed("record_no", "line_no"))
+    return feed, checks
+
+
 def load_csv_files(spark: SparkSession, files: DataFrame, table_path: str,
                    ledger_path: str | None = None) -> tuple[IngestResult, DataFrame]:
     """Read delivered CSV files, check their headers and load them, file by file.
 
-    `files` lists file_id, location (URI) and modified_at of each file.
-    Files whose header lacks a required name or that hold an over-long
-    record are left out whole; the rest are cleaned, gated and appended
-    like any feed, in order of (modified_at, file_id).  Returns the load's
-    result and the header check of every file.
+    See csv_feed for `files` and which are left out; the rest are cleaned, gated and appended like any
+    feed, in order of (modified_at, file_id).  Returns the load's result and the header check of every
+    file, which stays on record beside the ledger.
     """
-    from salesmart.sources import csv_files
+    stages = Stages(spark)
+    record = f"{(ledger_path or default_ledger(table_path)).rstrip('/')}_headers/{uuid.uuid4().hex}"
+    try:
+        feed, checks = csv_feed(spark, files, stages)
+        checks.write.parquet(record)
+        return ingest_feed(spark, feed, table_path, ledger_path=ledger_path), spark.read.parquet(record)
+    finally:
+        stages.delete()
 
-    records = materialize(csv_files.read_records(spark, files))
-    checks = csv_files.header_check(records, files)
-    scanned = csv_files.csv_scan(records, checks)
-    feed = (scanned.join(files.select("file_id", F.col("modified_at").alias("received_at")), "file_id")
-            .withColumnRenamed("record_no", "line_no"))
-    return ingest_feed(spark, feed, table_path, ledger_path=ledger_path), checks
+
+def rebuild_table(spark: SparkSession, table: TableVersions, feed: DataFrame, files: DataFrame) -> IngestResult:
+    """Reset the table and fill it afresh from all landed feed lines and all delivered CSV files.
+
+    Both kinds of files are taken in one order of arrival, so the first loaded version of a key wins
+    across them.  Readers see the former table until the new one is complete.
+    """
+    stages = Stages(spark)
+    try:
+        uploads, _ = csv_feed(spark, files, stages)
+        columns = ["file_id", "line_no", "received_at", *spec.REQUIRED_COLUMNS]
+        every = feed.select(*columns).unionByName(uploads.select(*columns))
+        return table.reset(lambda path: ingest_feed(spark, every, path))
+    finally:
+        stages.delete()

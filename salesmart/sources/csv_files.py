@@ -1,15 +1,15 @@
 """Reading delivered CSV files as text records bound to their own headers.
 
 Each file may order its header differently, so columns are bound by name
-per file, never by position.  Spark's CSV reader parses every record
-positionally (Latin-1, quotes doubled, quoted line breaks, LF or CRLF,
-blank lines skipped); the header is each file's first record, and a small
-per-file table of header names binds the data records.
+per file, never by position.
 
-Record order within a file: with quoted line breaks allowed a file is not
-split, so one task reads it in order and monotonically_increasing_id is
-contiguous within the file.  The record number is that id minus the file's
-first id, taken from a per-file minimum, with no window over the records.
+A quoted field may hold line breaks, so a line alone does not tell whether
+it begins a record.  Large files are still read by many tasks: quotes are
+counted for each block of a file, and whether a block begins inside a
+quoted field follows from the counts before it.  Each task then joins its
+lines into records, and records that reach over two blocks are put together
+afterwards.  The same counts number the records.  Fields that hold quotes,
+commas or line breaks must be quoted, with quotes inside doubled.
 
 Field counts: when a record's field count differs from the schema width,
 Spark keeps the raw record text in the corrupt-record column; counting the
@@ -19,14 +19,17 @@ found even past the schema width.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart import spec
-from salesmart.operators.cleaning import computed_once
+from salesmart.operators.cleaning import computed_once, materialize
 
 _CORRUPT = "_raw_record"
 # A value no field holds, so that a quoted empty field stays distinguishable.
@@ -45,54 +48,137 @@ def _field_count(width: int) -> Column:
     return F.when(F.col(_CORRUPT).isNull(), F.lit(width)).otherwise(counted)
 
 
-def widest_header(spark: SparkSession, locations: list[str]) -> int:
-    """Fields of the widest first line, at least as many as the feed has columns."""
-    lines = spark.read.text(locations).select(
-        F.col("_metadata.file_path").alias("location"), "value", F.monotonically_increasing_id().alias("_mono")) \
-        .where(F.col("value") != "")
-    header = lines.groupBy("location").agg(F.min_by("value", "_mono").alias("header"))
-    unquoted = F.regexp_replace("header", _QUOTED, "")
-    fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
-    return max(len(spec.FEED_COLUMNS), header.agg(F.max(fields)).first()[0] or 0)
+def read_lines(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """Physical lines of all files, with the block of the file that each was read from.
+
+    A large file is read by several tasks, one block each: (location, block, line, value), where block is
+    the block's offset, and line grows within a block.  A carriage return stays at the end of its line.
+    """
+    return spark.read.option("lineSep", "\n").text(locations).select(
+        F.col("_metadata.file_path").alias("location"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("value"))
+
+
+def with_open_quotes(lines: DataFrame) -> DataFrame:
+    """Lines with `inside`: 1 if their block begins inside a quoted field, else 0.
+
+    Quotes come in pairs, doubled ones too, so a block begins inside a field if the blocks before it
+    hold an odd number of them.  Each block's number is counted by itself; only these are added up.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    before = Window.partitionBy("location").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("location", "block").agg(F.sum(quotes).alias("quotes")).select(
+        "location", "block", (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2).cast("int").alias("inside"))
+    return lines.join(blocks, ["location", "block"])
 
 
-def read_records(spark: SparkSession, files: DataFrame) -> DataFrame:
+def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of whole blocks, in order, as records: (location, block, number, value, begun, ended).
+
+    A record goes on to the next line while a quote is open.  Blank lines between records are left out.
+    number counts the records begun in the block, from 0; a block's first part is not `begun` there if
+    the block begins inside a record, and its last one not `ended` if the record goes on.
+    """
+    key: tuple[str, int] | None = None
+    waiting: list[pa.Array] = []
+    inside = number = 0
+    begun = True
+
+    def rows(texts: pa.Array, ended: bool) -> pa.RecordBatch:
+        nonlocal number, begun
+        starts = np.ones(len(texts), dtype=bool)
+        starts[0] = begun
+        full = ~pc.is_in(texts, pa.array(["", "\r"])).to_numpy(zero_copy_only=False) | ~starts | (not ended)
+        numbers = number + np.cumsum(full & starts) - 1
+        number, begun = int(numbers[-1]) + 1, True
+        return pa.RecordBatch.from_arrays(
+            [pa.array([key[0]] * len(texts), pa.string()), pa.array(np.full(len(texts), key[1])), pa.array(numbers), texts.cast(pa.string()),
+             pa.array(starts), pa.array(np.full(len(texts), ended))],
+            names=["location", "block", "number", "value", "begun", "ended"]).filter(pa.array(full))
+
+    for batch in batches:
+        where, block, values = (batch.column(c) for c in ("location", "block", "value"))
+        changes = pc.or_(pc.not_equal(where[1:], where[:-1]), pc.not_equal(block[1:], block[:-1]))
+        cuts = [0, *(np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            if key != (here := (where[start].as_py(), block[start].as_py())):
+                if waiting:
+                    yield rows(pc.binary_join(whole([*waiting]), "\n"), ended=False)
+                key, waiting, number = here, [], 0
+                inside = batch.column("inside")[start].as_py()
+                begun = not inside
+            part = values.slice(start, end - start)
+            quotes = inside + np.cumsum(pc.count_substring(part, '"').to_numpy())
+            inside = int(quotes[-1]) % 2
+            last = np.flatnonzero(quotes % 2 == 0) + 1
+            if len(last):
+                lines = pa.concat_arrays([*waiting, part.slice(0, last[-1])])
+                held = len(lines) - last[-1]
+                yield rows(pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, last + held), pa.int32()), lines), "\n"), ended=True)
+                waiting = []
+                part = part.slice(last[-1])
+            if len(part):
+                waiting.append(part)
+    if waiting:
+        yield rows(pc.binary_join(whole(waiting), "\n"), ended=False)
+
+
+def whole(parts: list[pa.Array]) -> pa.ListArray:
+    """All values as one list."""
+    values = pa.concat_arrays(parts)
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def join_blocks(parts: DataFrame) -> DataFrame:
+    """Whole records, also those that reach over blocks: (location, block, number, value).
+
+    Only the parts at the ends of blocks are brought together, at most two for each block.
+    """
+    place = Window.partitionBy("location").orderBy("block", "number")
+    chains = parts.where("not (begun and ended)").withColumn("chain", F.sum(F.col("begun").cast("int")).over(place)) \
+        .groupBy("location", "chain").agg(F.sort_array(F.collect_list(F.struct("block", "number", "value"))).alias("parts"))
+    return parts.where("begun and ended").select("location", "block", "number", "value").unionByName(chains.select(
+        "location", F.col("parts")[0]["block"].alias("block"), F.col("parts")[0]["number"].alias("number"),
+        F.array_join("parts.value", "\n").alias("value")))
+
+
+def read_records(spark: SparkSession, files: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Every record of every file, header included, positionally.
 
-    `files` holds file_id and location (the file's URI as Spark reports it).
-    Output: file_id, record_index (0 for the header), fields (array of the
-    record's values, '' for a quoted empty field, null for an unquoted one
-    or a missing one) and field_count.  A listed file that cannot be read
-    stops the job.
+    `files` holds file_id and location (the file's URI).  Output: file_id, record_index (0 for the
+    header), fields (array of the record's values, '' for a quoted empty field, null for an unquoted one
+    or a missing one) and field_count.  A listed file that cannot be read stops the job.  The files'
+    text is read to count quotes and again to cut it into records, which `keep` writes and reads back.
     """
+    files = files.select("file_id", F.regexp_replace("location", "^file:/+", "file:/").alias("location"))
     locations = [r["location"] for r in files.select("location").collect()]
     if not locations:
         return spark.createDataFrame(
             [], "file_id bigint, record_index bigint, fields array<string>, field_count int")
-    width = widest_header(spark, locations)
-    raw = (spark.read.schema(_schema(width))
-           .option("header", "false").option("multiLine", "true")
-           .option("encoding", "ISO-8859-1").option("quote", '"').option("escape", '"')
-           .option("nullValue", _NO_NULL_TOKEN).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", _CORRUPT)
-           .csv(locations))
-    cols = [F.col(f"_c{i}") for i in range(width)]
-    # Each record is taken whole (values and field count) in the scan's own
-    # projection; later branches that need only the count cannot prune the
-    # value columns away from the raw text they are counted with.
-    located = computed_once(raw.select(
-        F.col("_metadata.file_path").alias("location"),
-        F.monotonically_increasing_id().alias("_mono"),
-        F.array(*cols).alias("fields"),
-        _field_count(width).cast("int").alias("field_count")))
-    firsts = located.groupBy("location").agg(F.min("_mono").alias("_first"))
-    records = (located.join(firsts, "location")
-               .join(files.select("file_id", "location"), "location"))
-    return records.select(
-        "file_id",
-        (F.col("_mono") - F.col("_first")).alias("record_index"),
-        "fields", "field_count",
-    )
+    lines = with_open_quotes(read_lines(spark, locations)).sortWithinPartitions("location", "block", "line")
+    parts = keep(lines.select("location", "block", "inside", "value").mapInArrow(
+        join_lines, "location string, block bigint, number bigint, value string, begun boolean, ended boolean"))
+    before = Window.partitionBy("location").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = parts.groupBy("location", "block").agg(F.count_if("begun").alias("n")) \
+        .select("location", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    records = join_blocks(parts).join(firsts, ["location", "block"]).join(files, "location").select(
+        "file_id", (F.col("first") + F.col("number")).alias("record_index"), F.regexp_replace("value", "\r$", "").alias("value"))
+    width = widest_header(records)
+    parsed = records.withColumn("row", F.from_csv("value", F.lit(_schema(width).simpleString()), {
+        "quote": '"', "escape": '"', "multiLine": "true", "nullValue": _NO_NULL_TOKEN, "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": _CORRUPT}))
+    return computed_once(parsed.select("file_id", "record_index", "row.*")).select(
+        "file_id", "record_index", F.array(*[f"_c{i}" for i in range(width)]).alias("fields"),
+        _field_count(width).cast("int").alias("field_count"))
+
+
+def widest_header(records: DataFrame) -> int:
+    """Fields of the widest first record, at least as many as the feed has columns."""
+    unquoted = F.regexp_replace("value", _QUOTED, "")
+    fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+    return max(len(spec.FEED_COLUMNS), records.where("record_index = 0").agg(F.max(fields)).first()[0] or 0)
 
 
 def headers(records: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from salesmart import spec
 from salesmart.sources import csv_files
 
@@ -82,3 +84,31 @@ def test_scan_binds_by_name_and_keeps_text(spark):
     assert by_key[(2, 1)].ORDERNUMBER == "5"
     short = by_key[(2, 2)]
     assert (short.ORDERNUMBER, short.QUANTITYORDERED, short.DEALSIZE) == ("6", "7", None)
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are read in blocks of 100 bytes."""
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0b")
+    yield
+    for name, value in kept.items():
+        spark.conf.set(name, value)
+
+
+def test_a_large_file_is_read_by_several_tasks_also_inside_quoted_text(spark, small_blocks, tmp_path):
+    # Made-up records; one field reaches over several blocks, and blank lines stand inside and between records.
+    names = [["id", "note"], *[[str(k), note] for k, note in enumerate([
+        "plain", 'two\nlines "quoted"', "x" * 130 + "\r\n\r\n" + "y\n" * 90 + '"', "", '"', "\n", "é, ü", "last\r"] * 3)]]
+
+    def text(end):
+        return end.join(",".join('"' + v.replace('"', '""') + '"' for v in row) + (end if k % 4 == 0 else "") for k, row in enumerate(names))
+
+    files = spark.createDataFrame([(k, "file://" + _write(str(tmp_path), f"{k}.csv", text(end))[5:]) for k, end in enumerate(["\n", "\r\n"])],
+                                  "file_id bigint, location string")
+    lines = csv_files.read_lines(spark, [r.location for r in files.collect()])
+    assert lines.select("location", "block").distinct().count() > 12
+    records = csv_files.read_records(spark, files).orderBy("file_id", "record_index").collect()
+    assert [(r.file_id, r.record_index, r.fields[:2], r.field_count) for r in records] == \
+        [(f, k, row, 2) for f in (0, 1) for k, row in enumerate(names)]
