@@ -35,7 +35,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import spec
@@ -262,16 +262,20 @@ def _load(spark: SparkSession, feed: DataFrame, target, stages: Stages, table_pa
                         table_path=table_path, ledger_path=ledger_path)
 
 
-def in_feed_order(feed: DataFrame, first: tuple, end: tuple | None) -> DataFrame:
+def in_feed_order(feed: DataFrame, first: tuple | None, end: tuple | None) -> DataFrame:
     """Lines of the files from `first` up to, but without, `end`, each given as (received_at, file_id).
 
-    The bounds on received_at are stated on their own too, so that a scan can skip what lies outside.
+    None stands for an open end.  The bounds on received_at are stated on their own too, so that a scan
+    can skip what lies outside.
     """
-    place = F.struct(*FILE_ORDER)
-    bounds = [F.struct(F.lit(at).alias("received_at"), F.lit(file_id).cast("bigint").alias("file_id"))
-              for at, file_id in filter(None, (first, end))]
-    part = feed.where((F.col("received_at") >= F.lit(first[0])) & (place >= bounds[0]))
-    return part if end is None else part.where((F.col("received_at") <= F.lit(end[0])) & (place < bounds[1]))
+    def place(file: tuple) -> Column:
+        return F.struct(F.lit(file[0]).alias("received_at"), F.lit(file[1]).cast("bigint").alias("file_id"))
+
+    if first is not None:
+        feed = feed.where((F.col("received_at") >= F.lit(first[0])) & (F.struct(*FILE_ORDER) >= place(first)))
+    if end is not None:
+        feed = feed.where((F.col("received_at") <= F.lit(end[0])) & (F.struct(*FILE_ORDER) < place(end)))
+    return feed
 
 
 def ingest_in_groups(spark: SparkSession, feed: DataFrame, table_path: str, files_per_group: int,
