@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from salesmart import spec
 from salesmart.functions.parsing import parse_date
 from salesmart.functions.text import null_if_marker
-from salesmart.operators import cleaning, loading, quality, reports, trends
+from salesmart.operators import cleaning, dashboards, loading, quality, reports, trends
 from salesmart.operators.cleaning import LINE_ID, RAW_PREFIX
-from salesmart.plans import ingest
+from salesmart.plans import history, ingest
 from salesmart.session import new_work_dir
 from salesmart.sources import jdbc_table, stored_table
 from salesmart.sources.tables import read_feed_to_parse, read_order_feed, read_order_lines, read_table
@@ -370,3 +370,19 @@ def customer_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue forecast for the next three months from the recent monthly trend."""
     return trends.sales_forecast(read_order_lines(spark, tables_dir))
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales figures for every mix of month, country, product line and deal size, subtotals included."""
+    return dashboards.dashboard_cube(read_order_lines(spark, tables_dir))
+
+
+def products_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return dashboards.products_ordered_together(read_order_lines(spark, tables_dir))
+
+
+def order_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each order line with its period of validity, ignored corrections included."""
+    tagged = cleaning.materialize(_tagged(spark, tables_dir), cleaning.TAGGED_COLUMNS)
+    return history.order_line_history(tagged, read_order_lines(spark, tables_dir))
