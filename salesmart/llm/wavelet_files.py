@@ -1,7 +1,8 @@
 """Token ids in compressed files that answer access, count and position queries in place.
 
 A file holds one shard of texts as a wavelet matrix: one plane of bits for each bit of an id, each
-plane with running counts of its set bits.
+plane followed by running counts of its set bits.  A lookup in a mapped file touches one block of each
+plane and its count, not the whole file.
 """
 
 from __future__ import annotations
@@ -20,18 +21,20 @@ from salesmart.llm.shared_folder import SharedFolder, write_whole
 from salesmart.llm.vocabulary import ENCODED_BYTES, broadcast_encoder
 from salesmart.llm.word_hashes import text_slices
 
-MAGIC = b"WMX1"
+MAGIC = b"WMX2"
 BLOCK = 512
 SHARD_TOKENS = 1 << 21
+#: Stands in a file for the id of a text that has none.
+NO_ID = -(1 << 63)
 
 
 class WaveletMatrix:
     """A sequence of unsigned ids as bit planes with rank and select."""
 
-    def __init__(self, size: int, planes: list[np.ndarray]):
+    def __init__(self, size: int, planes: list[np.ndarray], counts: list[np.ndarray] | None = None):
         self.size = size
         self.planes = planes
-        self.counts = [block_counts(p) for p in planes]
+        self.counts = counts or [block_counts(p) for p in planes]
         self.zeros = [size - int(c[-1]) for c in self.counts]
 
     @classmethod
@@ -117,14 +120,14 @@ def block_counts(plane: np.ndarray) -> np.ndarray:
 
 
 def write_shard(path: str, text_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
-    """File layout: magic, texts, tokens, planes; text ids; token counts; planes one after another."""
+    """File layout: magic, texts, tokens, planes; text ids; token counts; each plane and its running counts."""
     matrix = WaveletMatrix.build(ids)
 
     def write(out):
         out.write(MAGIC + struct.pack("<QQI", len(text_ids), len(ids), len(matrix.planes)))
         out.write(text_ids.astype("<i8").tobytes() + lengths.astype("<u4").tobytes())
-        for plane in matrix.planes:
-            out.write(plane.tobytes())
+        for plane, counts in zip(matrix.planes, matrix.counts):
+            out.write(plane.tobytes() + counts.astype("<u4").tobytes())
 
     write_whole(path, write)
 
@@ -134,30 +137,35 @@ def read_shard(path: str) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     data = np.memmap(path, dtype=np.uint8, mode="r")
     if data[:4].tobytes() != MAGIC:
         raise ValueError(f"{path} holds no token shard")
-    texts, size, planes = struct.unpack("<QQI", data[4:24].tobytes())
+    texts, size, levels = struct.unpack("<QQI", data[4:24].tobytes())
     at, width = 24 + 12 * texts, (size + 7) // 8
+    blocks = 4 * (1 + -(-size // BLOCK))
+    planes, counts = [], []
+    for start in range(at, at + levels * (width + blocks), width + blocks):
+        planes.append(data[start : start + width])
+        counts.append(data[start + width : start + width + blocks].view("<u4"))
     return (np.frombuffer(data[24 : 24 + 8 * texts], "<i8"), np.frombuffer(data[24 + 8 * texts : at], "<u4"),
-            WaveletMatrix(size, [data[at + k * width : at + (k + 1) * width] for k in range(planes)]))
+            WaveletMatrix(size, planes, counts))
 
 
 def write_texts(docs: DataFrame, tokenizer: str, end_id: int, folder: str, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Encode all texts and write them in ascending id order: one row for each file.
 
-    Files hold about two million tokens; a text is never split over files.  Returns (path, first_id,
-    last_id, n_tokens, part, number), files in order of (part, number).  A null text counts as empty
-    and holds end_id alone.  Rows without an id cannot be placed in the order and are left out;
-    rows with the same id follow each other in order of their texts.
+    Files hold about two million tokens; a text is never split over files.  Returns (path, n_tokens, part,
+    number), files in order of (part, number).  A null text counts as empty and holds end_id alone.  Texts
+    without an id come last; rows with the same id follow each other in order of their texts.
     """
     shared = broadcast_encoder(docs.sparkSession, RankSynchronousEncoder, tokenizer)
     end = end_id.to_bytes(4, "little")
 
     def shards(batches) -> Iterator[tuple[list[int], list[bytes]]]:
+        """Ids and encoded tokens of the texts of one file after the other."""
         coder = shared.value.encoder
         names, texts, size = [], [], 0
         for batch in batches:
             for part in text_slices(batch, "text", ENCODED_BYTES):
-                for name, ids in zip(part.column("id").to_pylist(), coder.encode(part.column("text").to_pylist())):
+                for name, ids in zip(part.column("id").fill_null(NO_ID).to_pylist(), coder.encode(part.column("text").to_pylist())):
                     names.append(name)
                     texts.append(ids + end)
                     size += len(ids) // 4 + 1
@@ -174,15 +182,13 @@ def write_texts(docs: DataFrame, tokenizer: str, end_id: int, folder: str, id_co
         for number, (names, texts) in enumerate(shards(batches)):
             path = f"{folder}/part-{part:06d}-{number:04d}.wmx"
             ids = np.frombuffer(b"".join(texts), dtype="<u4")
-            write_shard(path, np.array(names, dtype=np.int64),
-                        np.fromiter(map(len, texts), np.int64, len(texts)) // 4, ids)
-            yield pa.RecordBatch.from_pylist([{"path": path, "first_id": names[0], "last_id": names[-1],
-                                               "n_tokens": len(ids), "part": part, "number": number}], schema=out)
+            write_shard(path, np.array(names, dtype=np.int64), np.fromiter(map(len, texts), np.int64, len(texts)) // 4, ids)
+            yield pa.RecordBatch.from_pylist([{"path": path, "n_tokens": len(ids), "part": part, "number": number}], schema=out)
 
-    out = pa.schema([("path", pa.string()), *[(c, pa.int64()) for c in ("first_id", "last_id", "n_tokens", "part", "number")]])
-    rows = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text")).where("id is not null")
-    return rows.repartitionByRange("id").sortWithinPartitions("id", "text") \
-        .mapInArrow(write, "path string, first_id bigint, last_id bigint, n_tokens bigint, part bigint, number bigint")
+    out = pa.schema([("path", pa.string()), *[(c, pa.int64()) for c in ("n_tokens", "part", "number")]])
+    rows = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
+    return rows.repartitionByRange(F.col("id").asc_nulls_last()).sortWithinPartitions(F.col("id").asc_nulls_last(), "text") \
+        .mapInArrow(write, "path string, n_tokens bigint, part bigint, number bigint")
 
 
 def read_texts(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -195,7 +201,7 @@ def read_texts(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
                 ends = np.cumsum(lengths, dtype=np.int64)
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array(row["start"] + ends - lengths), pa.array(lengths.astype(np.int64)),
+                    [pa.array(names, mask=names == NO_ID), pa.array(row["start"] + ends - lengths), pa.array(lengths.astype(np.int64)),
                      pa.array(sums, pa.int64())], names=[id_column, "start", "n_tokens", "ids_crc32"])
 
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)

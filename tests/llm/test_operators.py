@@ -154,6 +154,29 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert {k: (r.n_links, r.component_id) for k, r in found.items()} == {k: (degree[k], wanted[k]) for k in wanted}
 
 
+def test_a_lookup_in_a_file_reads_one_block_of_each_plane(tmp_path):
+    ids = np.random.default_rng(2).integers(0, 50_000, 200_000)
+    wavelet_files.write_shard(str(tmp_path / "a.wmx"), np.array([7, -3]), np.array([150_000, 50_000]), ids)
+    names, lengths, matrix = wavelet_files.read_shard(str(tmp_path / "a.wmx"))
+    assert (names.tolist(), lengths.tolist()) == ([7, -3], [150_000, 50_000])
+    read = []
+
+    class Watched:
+        """Notes how many bytes of a plane are read."""
+
+        def __init__(self, plane):
+            self.plane = plane
+
+        def __getitem__(self, at):
+            part = self.plane[at]
+            read.append(part.size)
+            return part
+
+    matrix.planes = [Watched(p) for p in matrix.planes]
+    assert [matrix.access(k) for k in (0, 77_777, 199_999)] == ids[[0, 77_777, 199_999]].tolist()
+    assert sum(read) <= 3 * 16 * (wavelet_files.BLOCK // 8 + 1)
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     ids = np.random.default_rng(1).integers(0, 40, 3000).astype(np.uint32)
     matrix = wavelet_files.WaveletMatrix.build(ids)
@@ -354,4 +377,6 @@ def test_odd_rows_are_packed_and_stored(odd):
     for rows in odd:
         pieces = packing.pack_texts(rows, tokenizer(BYTE_LEVEL)).collect()
         assert sum(p.piece == 0 for p in pieces) == rows.count()
-        assert wavelet_files.store_texts(rows, tokenizer(WORD_ENDS), 2).count() == rows.where("doc_id is not null").count()
+        stored = wavelet_files.store_texts(rows, tokenizer(WORD_ENDS), 2)
+        assert [stored.where(f"doc_id is {x} null").count() for x in ("", "not")] == \
+            [rows.where(f"doc_id is {x} null").count() for x in ("", "not")]
