@@ -307,16 +307,14 @@ def table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_month_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table rewritten by order month, read back with order_month."""
-    path = new_work_dir(spark, "by-month")
-    stored_table.write_month_partitioned(read_order_lines(spark, tables_dir), path)
-    return stored_table.read_month_partitioned(spark, path)
+    """The stored table laid out by order month, read back with order_month."""
+    path = _table_copy(spark, tables_dir, "by-month")
+    return stored_table.read_laid_out(spark, path).drop("load")
 
 
 def filtered_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """USA lines ordered from March to May 2020, read from the month layout."""
-    path = new_work_dir(spark, "by-month")
-    stored_table.write_month_partitioned(read_order_lines(spark, tables_dir), path)
+    path = _table_copy(spark, tables_dir, "by-month")
     return stored_table.read_slice(spark, path, dt.date(2020, 3, 1), dt.date(2020, 6, 1), country="USA")
 
 

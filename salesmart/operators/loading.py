@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart import spec
 from salesmart.functions.text import rtrim_spaces
 from salesmart.operators.cleaning import Stages, materialize
-from salesmart.sources.stored_table import new_load_folder, read_stored
+from salesmart.sources.stored_table import read_stored, write_load
 
 
 def _too_long(c: str, limit: int) -> Column:
@@ -179,18 +179,6 @@ def ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal",
             .drop("_part", "_mono", "_first", "_offset"))
 
 
-def append_rows(rows: DataFrame, path: str, run_id: str | None = None) -> int:
-    """Append finished table rows as a new load folder; returns rows written.
-
-    The count is observed in the same job that writes, so it is the count
-    of exactly the rows written.
-    """
-    seen = Observation("append")
-    rows.select(*spec.TABLE_COLUMNS).observe(seen, F.count(F.lit(1)).alias("n")) \
-        .write.mode("errorifexists").parquet(new_load_folder(path, run_id))
-    return int(seen.get.get("n", 0))
-
-
 def idempotent_append(spark: SparkSession, batch: DataFrame, path: str,
                       at: dt.datetime | None = None, keys: Sequence[str] = spec.KEY,
                       order: Sequence[str] = spec.FEED_ORDER, gate: bool = True) -> dict[str, int]:
@@ -213,7 +201,7 @@ def idempotent_append(spark: SparkSession, batch: DataFrame, path: str,
         batch_rows = batch.count()
         fresh = new_rows(batch, existing, keys)
         rows = with_created_at(with_surrogate_id(fresh, after, order), at)
-        inserted = append_rows(rows, path)
+        inserted = write_load(rows, path)
     finally:
         stages.delete()
     table_rows = read_stored(spark, path).count()

@@ -44,7 +44,7 @@ from salesmart.operators.cleaning import CLEAN_COLUMNS, TAGGED_COLUMNS, Stages,
 from salesmart.operators.quality import reject_counts
 from salesmart.operators.reports import table_stats
 from salesmart.sources import csv_files
-from salesmart.sources.stored_table import load_committed, read_stored
+from salesmart.sources.stored_table import load_committed, read_stored, write_load
 from salesmart.sources.table_versions import TableVersions
 
 FILE_ORDER = ["received_at", "file_id"]
@@ -199,7 +199,7 @@ class ParquetTable:
         return load_committed(self.spark, self.path, run_id)
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> int:
-        return loading.append_rows(rows, self.path, run_id)
+        return write_load(rows, self.path, run_id)
 
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str,

@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 
-from salesmart.operators import loading
 from salesmart.plans import ingest
 from salesmart.session import new_work_dir
 from salesmart.sources import stored_table
@@ -61,7 +60,7 @@ def test_a_load_that_is_done_again_counts_once(spark, monkeypatch):
 
     # After the note, before the rows.
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(loading, "append_rows", stop)
+        patch.setattr(ingest, "write_load", stop)
         ingest.ingest_feed(spark, lines, table.path, target=table)
     assert table.alerts().isEmpty()
     ingest.ingest_feed(spark, lines, table.path, target=table)

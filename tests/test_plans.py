@@ -12,6 +12,7 @@ from salesmart.operators import cleaning, reports
 from salesmart.session import new_work_dir
 from salesmart.sources import stored_table
 from salesmart.sources.tables import read_order_feed, read_order_lines
+from tests.builders import table_rows
 
 
 def _plan(df) -> str:
@@ -52,7 +53,7 @@ def test_filters_on_the_reason_do_not_repeat_the_parse(spark, data_dir):
 
 def test_range_reads_prune_month_folders(spark, data_dir):
     path = new_work_dir(spark, "test-by-month")
-    stored_table.write_month_partitioned(read_order_lines(spark, os.path.join(data_dir, "sf0.001")), path)
+    stored_table.create_table(spark, path, read_order_lines(spark, os.path.join(data_dir, "sf0.001")))
     df = stored_table.read_slice(spark, path, dt.date(2020, 3, 1), dt.date(2020, 6, 1), country="USA")
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:
@@ -62,3 +63,17 @@ def test_range_reads_prune_month_folders(spark, data_dir):
     assert "PartitionFilters: [isnotnull(order_month" in plan
     assert "EqualTo(country,USA)" in plan
     assert df.where(~F.col("order_date").between(dt.date(2020, 3, 1), dt.date(2020, 5, 31))).count() == 0
+
+
+def test_months_of_every_load_are_read_alone(spark):
+    path = new_work_dir(spark, "test-months")
+    stored_table.create_table(spark, path, table_rows(spark, [(1, 1, 1, "January"), (2, 2, 1, "January")]))
+    later = table_rows(spark, [(3, 3, 1, "January"), (4, 4, 1, "March")]).withColumn(
+        "order_date", F.when(F.col("status") == "March", F.lit(dt.date(2024, 3, 9))).otherwise(F.col("order_date")))
+    assert stored_table.write_load(later, path) == 2
+    march = stored_table.read_months(spark, path, [dt.date(2024, 3, 1)])
+    scan = next(line for line in _plan(march).split("\n") if "FileScan" in line)
+    assert "PartitionFilters: [(order_month" in scan or "PartitionFilters: [isnotnull(order_month" in scan, scan
+    assert [r.id for r in march.collect()] == [4]
+    assert stored_table.read_months(spark, path, [dt.date(2024, 1, 1)]).count() == 3
+    assert stored_table.read_stored(spark, path).count() == 4
