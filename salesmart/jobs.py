@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from salesmart import spec
 from salesmart.functions.parsing import parse_date
 from salesmart.functions.text import null_if_marker
-from salesmart.operators import cleaning, dashboards, loading, quality, reports, trends
+from salesmart.operators import catalog, cleaning, dashboards, loading, quality, repair, reports, trends
 from salesmart.operators.cleaning import LINE_ID, RAW_PREFIX
-from salesmart.plans import history, ingest
+from salesmart.plans import history, ingest, lineage, retry, star_schema
 from salesmart.session import new_work_dir
 from salesmart.sources import jdbc_table, stored_table
 from salesmart.sources.tables import read_feed_to_parse, read_order_feed, read_order_lines, read_table
@@ -384,3 +384,44 @@ def order_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each order line with its period of validity, ignored corrections included."""
     tagged = cleaning.materialize(_tagged(spark, tables_dir), cleaning.TAGGED_COLUMNS)
     return history.order_line_history(tagged, read_order_lines(spark, tables_dir))
+
+
+def row_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row of the loaded table with the delivered file and line it came from, and its ignored re-sends."""
+    tagged = cleaning.materialize(_tagged(spark, tables_dir), cleaning.TAGGED_COLUMNS)
+    return lineage.row_lineage(tagged, read_order_lines(spark, tables_dir), read_table(spark, tables_dir, "feed_files"))
+
+
+def incomplete_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of which delivered lines never reached the loaded table."""
+    path = _ingest(spark, tables_dir).table_path
+    return lineage.incomplete_orders(read_order_feed(spark, tables_dir), stored_table.read_stored(spark, path))
+
+
+def retry_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after the feed load and a retry of the files it refused, less their lines at fault."""
+    path = _ingest(spark, tables_dir).table_path
+    retry.retry_failed_files(spark, read_order_feed(spark, tables_dir), path, new_work_dir(spark, "retry-quarantine"))
+    return stored_table.read_stored(spark, path)
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table written as products, customers and facts, and joined again."""
+    path = star_schema.write_star_schema(spark, read_order_lines(spark, tables_dir), new_work_dir(spark, "star"))
+    return star_schema.read_star_schema(spark, path)
+
+
+def repair_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table with missing customers, countries and product lines filled from related lines."""
+    return repair.repair_placeholders(read_order_lines(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    return trends.customer_segments(read_order_lines(spark, tables_dir))
+
+
+def data_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, gaps, distinct values and range of every column of the landed and stored tables."""
+    names = ["order_feed", "feed_files", "feed_blobs", "order_lines"]
+    return catalog.data_catalog({name: read_table(spark, tables_dir, name) for name in names})

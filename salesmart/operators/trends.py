@@ -1,12 +1,15 @@
-"""Customer cohorts and revenue alerts over the stored table and the feed."""
+"""Customer cohorts and segments, and revenue alerts, over the stored table and the feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart import spec
 from salesmart.functions.exact import exact_percentage
 from salesmart.operators import reports
+from salesmart.operators.cleaning import materialize
+from salesmart.operators.loading import ordinal
 from salesmart.operators.quality import utc_date
 
 
@@ -144,3 +147,26 @@ def sales_forecast(df: DataFrame, history: int = 12, horizon: int = 3) -> DataFr
         F.col("slope").alias("monthly_trend"),
         F.col("n").alias("months_fitted"))
     return forecast.orderBy("sales_month")
+
+
+def customer_segments(df: DataFrame) -> DataFrame:
+    """Customers scored from 1 to 5 by how recently, how often and for how much they bought.
+
+    A score says in which fifth of all customers one lies: 1 + the whole part of 5 x worse / customers,
+    where worse counts those strictly worse, so equal values share a score.  Lines that name no customer
+    are left out.  Places come from a distributed sort, not from a window over all customers.
+    """
+    latest = df.agg(F.max("order_date")).first()[0]
+    named = df.where(F.col("customer_name") != spec.DEFAULTS["customer_name"])
+    customers = materialize(named.groupBy("customer_name").agg(
+        F.date_diff(F.lit(latest).cast("date"), F.max("order_date")).alias("recency_days"),
+        F.count_distinct("order_number").alias("total_orders"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(reports.MONEY).alias("total_revenue")))
+    n = customers.count()
+    scored = customers.withColumn("_recency", -F.col("recency_days"))
+    scores = {"recency_score": "_recency", "orders_score": "total_orders", "revenue_score": "total_revenue"}
+    for score, measure in scores.items():
+        worse = ordinal(scored.select(measure), [measure]).groupBy(measure).agg((F.min("ordinal") - 1).alias("_worse"))
+        scored = scored.join(worse, measure).withColumn(score, F.floor(F.lit(5) * F.col("_worse") / F.lit(max(n, 1))).cast("int") + 1) \
+            .drop("_worse")
+    return scored.select(*customers.columns, *scores, F.concat(*[F.col(s).cast("string") for s in scores]).alias("segment"))
