@@ -52,8 +52,6 @@ GENERATORS = [
 CUE = "(?i)(mail|tel|phone|fon|call|fax|mobil|card|karte|tarjeta|carte|visa|konto|contact|ip|host|server)[^a-z]*$"
 #: Matches whose starts are added up in one step.
 RUN = 512
-#: Texts that the trees learn from, on average.
-SAMPLE_TEXTS = 50_000
 #: Share of proven spans that candidates of a kind need at or above its threshold.
 PRECISION = 0.95
 
@@ -152,29 +150,28 @@ def trees_as_sql(model: GBTClassificationModel) -> str:
                       for weight, tree in zip(model.treeWeights, model.trees))
 
 
-def fit_span_model(docs: DataFrame, text_column: str = "text", sample_texts: int = SAMPLE_TEXTS,
-                   precision: float = PRECISION) -> SpanModel | None:
-    """Learn to tell personal data by format and surroundings; None if the sample has only one class.
+def fit_span_model(docs: DataFrame, text_column: str = "text", precision: float = PRECISION) -> SpanModel | None:
+    """Learn to tell personal data by format and surroundings; None if the texts have only one class.
 
-    Learns from about sample_texts texts, drawn at random.  Proven spans are the examples; spans without
-    proof are the counter-examples, but for long numbers that only fail their check sum: often these are
-    cards with a typing error, so they teach nothing.  A third of the spans, chosen by their text, is held
+    Learns from the spans of all texts; spans with equal features are one example with their number as its
+    weight.  Proven spans are the examples; spans without proof are the counter-examples, but for long
+    numbers that only fail their check sum: often these are cards with a typing error, so they teach
+    nothing.  A third of the spans, chosen by their text, is held
     out to find each kind's threshold: the least score from which on `precision` of them are proven.
     """
-    share = min(1.0, sample_texts / max(1, docs.count()))
-    drawn = with_spans(docs.select(text_column).sample(share, seed=7), text_column).select(F.explode("spans").alias("c")) \
+    spans = with_spans(docs.select(text_column), text_column).select(F.explode("spans").alias("c")) \
         .where(f"c.proven or not (c.kind = {KINDS.index('card')} and c.open)")
-    examples = SharedFolder(docs.sparkSession, "spans").keep(drawn.select(
+    examples = SharedFolder(docs.sparkSession, "spans").keep(spans.select(
         F.expr("double(c.proven)").alias("label"), F.expr("pmod(xxhash64(c.text), 3) = 0").alias("held_out"),
-        F.expr(features()).alias("x")))
+        F.expr(features()).alias("x")).groupBy("label", "held_out", "x").agg(F.count("*").cast("double").alias("weight")))
     learnt = examples.where("not held_out")
     if len(learnt.select("label").distinct().collect()) < 2:
         return None
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learnt.select("label", "x.*"))
-    score = trees_as_sql(GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(vectors))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learnt.select("label", "weight", "x.*"))
+    score = trees_as_sql(GBTClassifier(weightCol="weight", maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(vectors))
     falling = Window.partitionBy("kind").orderBy(F.desc("score"))
-    cuts = examples.where("held_out").select(F.expr("int(x.kind)").alias("kind"), "label", F.expr(score).alias("score")) \
-        .groupBy("kind", "score").agg(F.sum("label").alias("proven"), F.count("*").alias("n")) \
+    cuts = examples.where("held_out").select(F.expr("int(x.kind)").alias("kind"), "label", "weight", F.expr(score).alias("score")) \
+        .groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("weight")).alias("proven"), F.sum("weight").alias("n")) \
         .select("kind", "score", (F.sum("proven").over(falling) / F.sum("n").over(falling)).alias("precision")) \
         .where(F.col("precision") >= precision).groupBy("kind").agg(F.min("score").alias("least")).collect()
     return SpanModel(score, {KINDS[r["kind"]]: r["least"] for r in cuts})

@@ -81,6 +81,13 @@ def test_trees_add_what_looks_like_personal_data_and_leave_the_rest(spark, model
     assert rows[2].spans == ""
 
 
+def test_every_text_is_learnt_from(spark):
+    """The only text with counter-examples counts, however many others there are."""
+    texts = spark.range(600_000).selectExpr(
+        "if(id = 31234, 'Totals 999.999.999.999, 888.888.888.888, 777.777.777.777, 666.666.666.666', concat('a', id % 9, '@b.cd')) as text")
+    assert personal_data.fit_span_model(texts) is not None
+
+
 def test_printed_trees_score_as_the_model_does(spark):
     tree = """DecisionTree
   If (feature 1 <= 3.5)
