@@ -22,7 +22,7 @@ def row_lineage(tagged: DataFrame, table: DataFrame, files: DataFrame) -> DataFr
     file that `files` does not list has no path or sender.
     """
     kept = file_kept_lines(tagged)
-    loaded = file_verdicts(tagged, kept).where("outcome = 'loaded'").select("file_id")
+    loaded = file_verdicts(tagged).where("outcome = 'loaded'").select("file_id")
     sent = kept.join(loaded, "file_id", "left_semi").groupBy(*spec.KEY).agg(
         F.min(F.struct(*spec.FEED_ORDER)).alias("first"), F.count("*").alias("lines"))
     stored = table.select(*[F.col(k).cast("bigint").alias(k) for k in spec.KEY], F.lit(True).alias("stored"))

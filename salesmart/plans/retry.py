@@ -46,9 +46,7 @@ def retry_failed_files(spark: SparkSession, feed: DataFrame, table_path: str, qu
         judged.where("rule is not null").select(*QUARANTINE).write.parquet(f"{quarantine_path}/run={uuid.uuid4().hex}")
         sound = keep_first(judged.where("rule is null and reason is null"), spec.KEY, spec.FEED_ORDER)
         fresh = stages.keep(loading.narrow(loading.new_rows(sound, table)))
-        times = ingest.created_at_per_file(failed.withColumn("outcome", F.lit("loaded")), start, stages)
-        rows = loading.with_surrogate_id(fresh, loading.max_id(table), spec.FEED_ORDER).join(times, "file_id")
-        return target.append(rows)
+        return target.append(ingest.with_id_and_time(fresh, failed, loading.max_id(table), start, stages))
     finally:
         stages.delete()
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesmart.operators import cleaning
 from salesmart.plans import ingest
 from salesmart.session import new_work_dir
 from salesmart.sources import stored_table
@@ -128,3 +130,22 @@ def test_parts_of_a_file_with_interleaved_lines_are_refused(spark):
     for part in ("line_no in (2, 4)", "line_no in (1, 2, 5)"):
         with pytest.raises(ValueError, match="more lines arrived"):
             ingest.ingest_feed(spark, lines.where(part), path)
+
+
+def test_new_lines_are_found_without_shuffling_whole_lines(spark):
+    stages = cleaning.Stages(spark)
+    tagged = stages.keep(cleaning.tag_lines(feed(spark, LINES)).withColumn("_row", F.monotonically_increasing_id()))
+    fresh = ingest.lines_to_insert(tagged, ingest.file_verdicts(tagged), table_rows(spark, [(7, 1, 1, "Stored")]), stages)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert {(r.file_id, r.line_no) for r in fresh.collect()} == {(1, 1), (1, 2), (3, 2)}
+    assert "customer_name" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_rows_are_picked_by_number_in_every_partition(spark, monkeypatch):
+    stages = cleaning.Stages(spark)
+    rows = stages.keep(spark.range(0, 100_000, 1, 3).withColumn("n", F.monotonically_increasing_id()))
+    chosen = rows.where("id % 7 = 0 or id = 99999").select("n")
+    want = sorted({*range(0, 100_000, 7), 99_999})
+    for broadcast in (cleaning.BROADCAST_BITMAPS, 0):
+        monkeypatch.setattr(cleaning, "BROADCAST_BITMAPS", broadcast)
+        assert sorted(r.id for r in cleaning.pick_rows(rows, chosen, "n", stages.keep).collect()) == want
