@@ -43,6 +43,15 @@ def test_keep_first_trims_each_task_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in below_exchange
 
 
+@pytest.mark.parametrize("most", [cleaning.BROADCAST_COPIES, 0])
+def test_copies_of_wide_lines_are_dropped_and_other_lines_stay_in_place(spark, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "BROADCAST_COPIES", most)
+    lines = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (2, 1, None)], "file_id bigint, line_no bigint, text string")
+    once = cleaning.distinct_stored_lines(cleaning.materialize(lines))
+    assert sorted(tuple(r)[:2] for r in once.collect()) == [(1, 1), (1, 2), (2, 1)]
+    assert ("LeftAnti" in _plan(once)) == (most > 0)
+
+
 def test_filters_on_the_reason_do_not_repeat_the_parse(spark, data_dir):
     feed = read_order_feed(spark, os.path.join(data_dir, "sf0.001"))
     tagged = cleaning.tag_lines(feed).where(F.col("reason").isNull())
