@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from salesmart.operators import cleaning, reports
 from salesmart.session import new_work_dir
 from salesmart.sources import stored_table
 from salesmart.sources.tables import read_order_feed, read_order_lines
-from tests.builders import table_rows
+from tests.builders import at, feed, table_rows
 
 
 def _plan(df) -> str:
@@ -86,3 +87,12 @@ def test_months_of_every_load_are_read_alone(spark):
     assert [r.id for r in march.collect()] == [4]
     assert stored_table.read_months(spark, path, [dt.date(2024, 1, 1)]).count() == 3
     assert stored_table.read_stored(spark, path).count() == 4
+
+
+def test_code_of_the_tagging_is_small_enough_to_be_compiled(spark, capsys):
+    # The JVM interprets a method of more than 8000 bytes.
+    lines = cleaning.materialize(feed(spark, [(1, 1, at(1), {})]))
+    for carry in ([], ["PHONENUMBER", "TOWN", "PROVINCE", "ZIPCODE"]):
+        cleaning.tag_lines(lines, carry=carry).explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000
