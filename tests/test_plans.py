@@ -96,3 +96,12 @@ def test_code_of_the_tagging_is_small_enough_to_be_compiled(spark, capsys):
         cleaning.tag_lines(lines, carry=carry).explain("codegen")
         sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
         assert sizes and max(sizes) < 8000
+
+
+def test_whole_lines_are_cleaned_without_a_shuffle_of_their_text(spark):
+    tagged = cleaning.tag_lines(feed(spark, [
+        (2, 1, at(2), {"STATUS": "Late"}), (1, 2, at(1), {}), (1, 2, at(1), {}), (1, 3, at(1), {"STATUS": "Again"}),
+        (1, 4, at(1), {"ORDERNUMBER": "101"}), (1, 5, at(1), {"ORDERNUMBER": "102", "ORDERDATE": "TBD"})]))
+    kept = cleaning.clean_whole_lines(tagged)
+    assert sorted(kept.collect()) == sorted(cleaning.clean(tagged).collect())
+    assert kept.count() == 2 and "Exchange hashpartitioning" not in _plan(kept)
