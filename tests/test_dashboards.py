@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import random
 from collections import Counter
@@ -35,3 +36,27 @@ def test_subtotals_agree_with_the_reports_and_nulls_stay_values(spark):
     total = cube.where("grouped_by = ''").first()
     assert (total.total_orders, total.unique_customers, total.total_order_lines) == (2, 1, 6)
     assert dashboards.dashboard_cube(table.where("false")).isEmpty()
+
+
+def test_distinct_counts_of_every_subset_equal_a_plain_count(spark):
+    pick = random.Random(7)
+    days = [datetime.date(2020, 1, 3), datetime.date(2020, 1, 30), datetime.date(2020, 2, 1)]
+    lines = [(pick.randrange(12), pick.choice(["a", "b", "A", None]), pick.choice(days), pick.choice(["US", "us", None]),
+              pick.choice(["x", "y"]), pick.choice(["S", "L", None]), 1, None) for _ in range(200)]
+    table = spark.createDataFrame(lines, "order_number int, customer_name string, order_date date, country string, "
+                                         "product_line string, deal_size string, quantity int, total_amount decimal(10,2)").repartition(3)
+    wanted = {}
+    for order, customer, day, *others, _, _ in lines:
+        for chosen in itertools.product([True, False], repeat=4):
+            names = ",".join(itertools.compress(dashboards.DIMENSIONS, chosen))
+            group = (names, *[v if c else None for v, c in zip([day.replace(day=1), *others], chosen)])
+            orders, customers = wanted.setdefault(group, (set(), set()))
+            orders.add(order)
+            customers.update([customer] if customer is not None else [])
+    cube = dashboards.dashboard_cube(table)
+    rows = cube.collect()
+    assert len(rows) == len(wanted)
+    assert {(r.grouped_by, r.sales_month, r.country, r.product_line, r.deal_size): (r.total_orders, r.unique_customers) for r in rows} \
+        == {group: (len(orders), len(customers)) for group, (orders, customers) in wanted.items()}
+    # Only the sums of the finest groups are repeated for each subset, not the orders and customers.
+    assert cube._jdf.queryExecution().optimizedPlan().toString().count("Expand") == 1
